@@ -200,3 +200,14 @@ def vendor_zip_to_long(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Each distinct WBS ZIP text with its whole-number value."""
     return (_wbs(spark, raw_dir).select("VendorZip").distinct()
             .select("VendorZip", digits_to_long("VendorZip").alias("zip_number")))
+
+
+def vendor_route_load(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Purchase orders and shipped cases per vendor delivery route across both
+    feeds, to plan receiving docks."""
+    cases = digits_to_long(F.col("ShippedCases"))
+    return (header(spark, raw_dir).groupBy("VendorRoute")
+            .agg(F.count_if(F.col("SOURCE_FLAG") == "UBS").cast("bigint").alias("ubs_rows"),
+                 F.count_if(F.col("SOURCE_FLAG") == "WBS").cast("bigint").alias("wbs_rows"),
+                 F.countDistinct("PONumber").alias("distinct_po"),
+                 F.sum(cases).alias("total_cases")))
