@@ -3,9 +3,10 @@
 Two costs dominate such a join at scale: shuffling the fact table, and one hot
 key (say a single account with a third of all lines) landing in one task.
 
-* A dimension whose row count is proven to be under a bound is broadcast, so
-  the fact table is never shuffled. The bound is checked with a capped count
-  (it reads at most ``max_broadcast_rows + 1`` rows), never assumed.
+* A dimension whose size is proven to be under a bound is broadcast, so the
+  fact table is never shuffled. The bound is in bytes and turned into a row
+  bound from the width of the dimension's columns; it is checked with a capped
+  count (which reads at most bound + 1 rows), never assumed.
 * Otherwise the join is a shuffle join with hot keys salted: keys holding more
   than ``hot_key_rows`` fact rows are found with a pre-aggregated count, their
   fact rows are spread over ``salt_buckets`` sub-keys and their dimension rows
@@ -22,8 +23,12 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import (BooleanType, ByteType, DataType, DateType, IntegerType,
+                               ShortType, StringType, StructType)
 
-DEFAULT_MAX_BROADCAST_ROWS = 2_000_000
+DEFAULT_MAX_BROADCAST_BYTES = 64 * 1024 * 1024
+# Assumed average width of a text value when sizing a broadcast.
+TEXT_BYTES = 48
 DEFAULT_HOT_KEY_ROWS = 1_000_000
 DEFAULT_SALT_BUCKETS = 64
 _SALT = "__salt"
@@ -36,8 +41,33 @@ def has_at_most(df: DataFrame, rows: int) -> bool:
     return df.limit(rows + 1).count() <= rows
 
 
+def _width(t: DataType) -> int:
+    if isinstance(t, StringType):
+        return TEXT_BYTES
+    if isinstance(t, (BooleanType, ByteType)):
+        return 1
+    if isinstance(t, ShortType):
+        return 2
+    if isinstance(t, (IntegerType, DateType)):
+        return 4
+    if isinstance(t, StructType):
+        return sum(_width(f.dataType) for f in t.fields)
+    return 8
+
+
+def row_bound(df: DataFrame, max_bytes: int) -> int:
+    """The most rows of ``df`` that fit in ``max_bytes`` at its column widths
+    (plus a per-row overhead)."""
+    return max(1, max_bytes // (16 + _width(df.schema)))
+
+
+def fits_broadcast(df: DataFrame, max_bytes: int = DEFAULT_MAX_BROADCAST_BYTES) -> bool:
+    """True when ``df`` is proven to fit in ``max_bytes`` (a capped count)."""
+    return has_at_most(df, row_bound(df, max_bytes))
+
+
 def lookup_join(facts: DataFrame, dim: DataFrame, fact_key: Column, dim_key: Column,
-                how: str = "inner", *, max_broadcast_rows: int = DEFAULT_MAX_BROADCAST_ROWS,
+                how: str = "inner", *, max_broadcast_bytes: int = DEFAULT_MAX_BROADCAST_BYTES,
                 hot_key_rows: int = DEFAULT_HOT_KEY_ROWS,
                 salt_buckets: int = DEFAULT_SALT_BUCKETS) -> DataFrame:
     """Join every fact row to each dimension row with an equal key.
@@ -49,7 +79,7 @@ def lookup_join(facts: DataFrame, dim: DataFrame, fact_key: Column, dim_key: Col
     if how not in ("inner", "left"):
         raise ValueError("lookup_join supports inner and left joins")
     keyed_dim = dim.withColumn(_KEY, dim_key)
-    if has_at_most(keyed_dim, max_broadcast_rows):
+    if fits_broadcast(keyed_dim, max_broadcast_bytes):
         joined = facts.join(F.broadcast(keyed_dim), fact_key == keyed_dim[_KEY], how)
         return joined.drop(_KEY)
     if facts.isStreaming:
@@ -63,10 +93,11 @@ def _salted_join(facts: DataFrame, keyed_dim: DataFrame, fact_key: Column, how:
     fk = F.col(_KEY + "_f")
     # Hot keys: counted with map-side partial aggregation, so the shuffle
     # carries one row per key and partition. There are at most
-    # rows / hot_key_rows of them, a bound small enough to broadcast.
+    # rows / hot_key_rows of them; the set is broadcast once its size is checked.
     hot = (keyed_facts.where(fk.isNotNull()).groupBy(fk.alias(_KEY)).count()
            .where(F.col("count") > hot_key_rows).select(_KEY, F.lit(True).alias(_HOT)))
-    hot = F.broadcast(hot)
+    if fits_broadcast(hot):
+        hot = F.broadcast(hot)
     # A row's bucket comes from a hash of all its values, so recomputing a lost
     # partition assigns every row the same bucket again.
     row_hash = F.xxhash64(*[F.col(c) for c in facts.columns])
@@ -86,13 +117,13 @@ def _salted_join(facts: DataFrame, keyed_dim: DataFrame, fact_key: Column, how:
 
 
 def anti_lookup(facts: DataFrame, dim: DataFrame, fact_key: Column, dim_key: Column, *,
-                max_broadcast_rows: int = DEFAULT_MAX_BROADCAST_ROWS) -> DataFrame:
+                max_broadcast_bytes: int = DEFAULT_MAX_BROADCAST_BYTES) -> DataFrame:
     """Fact rows whose key equals no dimension key (a NULL key never matches).
 
     Only the distinct dimension keys take part, so repeated dimension rows
     cannot multiply anything; they are broadcast when their count is bounded.
     """
     keys = dim.select(dim_key.alias(_KEY)).where(F.col(_KEY).isNotNull()).distinct()
-    if has_at_most(keys, max_broadcast_rows):
+    if fits_broadcast(keys, max_broadcast_bytes):
         keys = F.broadcast(keys)
     return facts.join(keys, fact_key == keys[_KEY], "left_anti")

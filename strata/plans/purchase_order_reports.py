@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strata.functions import days_between, digits_to_long, pad_left
-from strata.operators.joins import anti_lookup, has_at_most
+from strata.operators.joins import anti_lookup, fits_broadcast
 from strata.plans import purchase_orders as po
 from strata.sources.tables import raw_table
 
@@ -101,7 +101,7 @@ def unknown_vendor(spark: SparkSession, raw_dir: str) -> DataFrame:
     vendors = _vendors(spark, raw_dir)
     missing = anti_lookup(_ubs(spark, raw_dir), vendors, F.col("RPOH_VEN"), vendors["VendorId"])
     ids = vendors.select(F.col("VendorId").alias("_vid")).where(F.col("_vid").isNotNull()).distinct()
-    if has_at_most(ids, 2_000_000):
+    if fits_broadcast(ids):
         ids = F.broadcast(ids)
     padded = pad_left(F.col("RPOH_VEN"), 6)
     joined = missing.join(ids, padded == ids["_vid"], "left")

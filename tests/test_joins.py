@@ -31,7 +31,7 @@ def key(dim):
 def test_broadcast_and_salted_paths_agree(spark, facts, dim, how):
     reference = facts.join(dim, facts["k"] == key(dim), how).select("k", "v", "tag", "name")
     broadcast = lookup_join(facts, dim, F.col("k"), key(dim), how).select("k", "v", "tag", "name")
-    salted = lookup_join(facts, dim, F.col("k"), key(dim), how, max_broadcast_rows=1,
+    salted = lookup_join(facts, dim, F.col("k"), key(dim), how, max_broadcast_bytes=1,
                          hot_key_rows=50, salt_buckets=8).select("k", "v", "tag", "name")
     expected = reference.collect()
     assert_same_rows(broadcast.collect(), expected)
@@ -39,7 +39,7 @@ def test_broadcast_and_salted_paths_agree(spark, facts, dim, how):
 
 
 def test_salted_join_spreads_the_hot_key(spark, facts, dim):
-    salted = lookup_join(facts, dim, F.col("k"), key(dim), "inner", max_broadcast_rows=1,
+    salted = lookup_join(facts, dim, F.col("k"), key(dim), "inner", max_broadcast_bytes=1,
                          hot_key_rows=50, salt_buckets=8)
     plan = salted._jdf.queryExecution().executedPlan().toString()
     assert "BroadcastNestedLoopJoin" not in plan and "CartesianProduct" not in plan
