@@ -83,12 +83,17 @@ def test_declarative_refresh_is_incremental(spark, scratch, landing):
 
 def test_bronze_keeps_landed_text(spark, scratch, landing):
     ns = ns_for(scratch, "bronze")
-    sales_declarative.refresh(spark, landing, ns)
+    write_csv(landing.orders, "orders_2.csv", ORDER_HEADER, ORDERS_2)
+    small_batches = sales_declarative.Landing(landing.orders, landing.customers,
+                                              max_files_per_trigger=1)
+    result = sales_declarative.refresh(spark, small_batches, ns)
+    assert sum(m["valid_order_number__failed"] for m in result.metrics) == 1
+    assert spark.table(ns.name("sales_orders_raw")).count() == len(ORDERS_1) + len(ORDERS_2)
     raw = spark.table(ns.name("sales_orders_raw"))
     assert [f.dataType.simpleString() for f in raw.schema.fields] == [
         "bigint", "bigint", "bigint", "string", "double", "string"]
     assert sorted(r["sales"] for r in raw.collect() if r["sales"] is not None) == sorted(
-        r[3] for r in ORDERS_1 if r[3] is not None)
+        r[3] for r in ORDERS_1 + ORDERS_2 if r[3] is not None)
     cust = spark.table(ns.name("customers")).collect()
     assert sorted(r["customer_id"] for r in cust) == sorted(r[0] for r in CUSTOMERS)
 
