@@ -1,5 +1,5 @@
 """The lookup join gives the same rows on every path: broadcast, salted shuffle
-with a hot key, and a plain join used as the brute-force reference."""
+with a hot key, and a plain join used as the brute-force check."""
 
 import pytest
 from pyspark.sql import functions as F
@@ -29,11 +29,11 @@ def key(dim):
 
 @pytest.mark.parametrize("how", ["inner", "left"])
 def test_broadcast_and_salted_paths_agree(spark, facts, dim, how):
-    reference = facts.join(dim, facts["k"] == key(dim), how).select("k", "v", "tag", "name")
+    plain = facts.join(dim, facts["k"] == key(dim), how).select("k", "v", "tag", "name")
     broadcast = lookup_join(facts, dim, F.col("k"), key(dim), how).select("k", "v", "tag", "name")
     salted = lookup_join(facts, dim, F.col("k"), key(dim), how, max_broadcast_bytes=1,
                          hot_key_rows=50, salt_buckets=8).select("k", "v", "tag", "name")
-    expected = reference.collect()
+    expected = plain.collect()
     assert_same_rows(broadcast.collect(), expected)
     assert_same_rows(salted.collect(), expected)
 
