@@ -152,3 +152,40 @@ def drop_rescued(df: DataFrame) -> DataFrame:
 def with_source_file(df: DataFrame, column: str = "_source_file") -> DataFrame:
     """Tag each row with the name of the file it was read from."""
     return df.withColumn(column, F.col("_metadata.file_name"))
+
+
+def file_headers(spark: SparkSession, path: str) -> DataFrame:
+    """The header line of every landed file: ``(file_path, header)``.
+
+    Only the first split of each file is considered, and within a split lines
+    keep file order, so the line with the smallest row id is the header.
+    """
+    lines = (spark.read.text(path)
+             .select("value", F.col("_metadata.file_path").alias("file_path"),
+                     F.col("_metadata.file_block_start").alias("block"),
+                     F.monotonically_increasing_id().alias("line_id"))
+             .where(F.col("block") == 0))
+    return lines.groupBy("file_path").agg(F.min_by("value", "line_id").alias("header"))
+
+
+def read_csv_by_header(spark: SparkSession, path: str,
+                       dialect: CsvDialect = DEFAULT_DIALECT) -> DataFrame:
+    """Read a landing zone whose files may differ in column order or columns.
+
+    Files are grouped by their header line; each group is read with its own
+    header and the groups are combined by column name, so a reordered file
+    never swaps values and a column missing from some files is NULL there.
+    Every column is text. Only the list of files (metadata, not rows) reaches
+    the driver.
+    """
+    groups = (file_headers(spark, path).groupBy("header")
+              .agg(F.sort_array(F.collect_list("file_path")).alias("files"))
+              .orderBy("header").collect())
+    out = None
+    for g in groups:
+        part = spark.read.options(**dialect.options()).csv(list(g["files"]))
+        part = part.select(*[F.col(f"`{c}`").cast("string").alias(c) for c in part.columns])
+        out = part if out is None else out.unionByName(part, allowMissingColumns=True)
+    if out is None:
+        raise ValueError(f"no files at {path}")
+    return out

@@ -66,3 +66,12 @@ def test_json_stream_infers_once(spark, scratch):
     types = {f.name: f.dataType.simpleString() for f in schema.fields}
     assert types["order_number"] == "bigint" and types["sales"] == "string"
     assert rows.where(F.col("sales") == "").count() == 1
+
+
+def test_drifting_headers_bind_by_name(spark, scratch):
+    from strata.sources.csv import read_csv_by_header
+    land = f"{scratch}/land"
+    write_csv(land, "a.csv", ["id", "code"], [("1", "x"), ("2", "y")])
+    write_csv(land, "b.csv", ["code", "id", "extra"], [("z", "3", "e")])
+    rows = {r["id"]: (r["code"], r["extra"]) for r in read_csv_by_header(spark, land).collect()}
+    assert rows == {"1": ("x", None), "2": ("y", None), "3": ("z", "e")}
