@@ -4,8 +4,10 @@ import json
 import os
 
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StringType, StructField, StructType
 
-from strata.sources.csv import read_csv, stored_schema, stream_csv, with_source_file
+from strata.sources.csv import (read_csv, read_csv_by_header, stored_schema, stream_csv,
+                                with_source_file)
 from strata.sources.json import stored_json_schema, stream_json
 
 from .landing import write_csv
@@ -29,7 +31,6 @@ def test_schema_is_discovered_once_and_kept(spark, scratch):
 def test_inference_widens_integers_and_keeps_hinted_text(spark, scratch):
     land = f"{scratch}/land"
     write_csv(land, "a.csv", ["n", "sales"], [("1", "2"), ("3", "4.5")])
-    from pyspark.sql.types import StringType
     df = read_csv(spark, land, hints={"sales": StringType()})
     assert [f.dataType.simpleString() for f in df.schema.fields] == ["bigint", "string"]
     assert sorted(r["sales"] for r in df.collect()) == ["2", "4.5"]
@@ -38,7 +39,6 @@ def test_inference_widens_integers_and_keeps_hinted_text(spark, scratch):
 def test_rescued_rows_keep_their_raw_line(spark, scratch):
     land = f"{scratch}/land"
     write_csv(land, "a.csv", ["id", "qty"], [("1", "5"), ("2", "not a number")])
-    from pyspark.sql.types import LongType, StringType, StructField, StructType
     schema = StructType([StructField("id", StringType()), StructField("qty", LongType())])
     rows = run_to_memory(stream_csv(spark, land, schema, rescue=True), "rescued_case").collect()
     bad = [r for r in rows if r["_rescued_data"] is not None]
@@ -69,7 +69,6 @@ def test_json_stream_infers_once(spark, scratch):
 
 
 def test_drifting_headers_bind_by_name(spark, scratch):
-    from strata.sources.csv import read_csv_by_header
     land = f"{scratch}/land"
     write_csv(land, "a.csv", ["id", "code"], [("1", "x"), ("2", "y")])
     write_csv(land, "b.csv", ["code", "id", "extra"], [("z", "3", "e")])
