@@ -22,31 +22,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from strata.llm.flat import ALPHANUMERIC, SpanHasher, Texts, blocks, owners
+from strata.llm.flat import ALPHANUMERIC, Lookup, SpanHasher, Texts, blocks, owners
 from strata.session import ensure_checkpoint_dir
 
 SHINGLE = 3
 # Benchmark text sent to the tasks at once; more is worked off in further blocks.
 BLOCK_BYTES = 16 << 20
-_SLOTS = 1 << 20
-
-
-class Lookup:
-    """Positions of 64-bit hashes in a sorted set, most misses settled by a bit table."""
-
-    def __init__(self, keys: np.ndarray):
-        self.keys = np.unique(keys)
-        self.table = np.zeros(_SLOTS, bool)
-        self.table[self.keys & np.uint64(_SLOTS - 1)] = True
-
-    def find(self, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Where `hashes` are in the set: places in `hashes`, and in the keys."""
-        maybe = np.flatnonzero(self.table[hashes & np.uint64(_SLOTS - 1)])
-        if not len(self.keys):
-            return maybe, maybe
-        at = np.minimum(np.searchsorted(self.keys, hashes[maybe]), len(self.keys) - 1)
-        true = self.keys[at] == hashes[maybe]
-        return maybe[true], at[true]
 
 
 @dataclass

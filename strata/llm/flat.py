@@ -18,6 +18,7 @@ NEWLINE = 10
 # Bytes of one block of work: large enough to amortise numpy's call overhead,
 # small enough that the eight-byte arrays over it stay modest.
 BLOCK_BYTES = 4 << 20
+BLOCK_ROWS = 1024
 
 # Everything but blank, tab, line feed, vertical tab, form feed and return.
 NOT_SPACE = np.ones(256, bool)
@@ -33,6 +34,7 @@ LOWER[ord("A"):ord("Z") + 1] += 32
 
 _BASE = 0x9E3779B97F4A7C15  # odd, so it has an inverse modulo 2**64
 _MIX = np.uint64(0xD6E8FEB86659FD93)
+_SLOTS = 1 << 20
 _powers: dict[str, np.ndarray] = {}
 
 
@@ -67,6 +69,24 @@ class SpanHasher:
         return mix((self.prefix[ends] - self.prefix[starts]) * down[starts])
 
 
+class Lookup:
+    """Positions of 64-bit hashes in a sorted set, most misses settled by a bit table."""
+
+    def __init__(self, keys: np.ndarray):
+        self.keys = np.unique(keys)
+        self.table = np.zeros(_SLOTS, bool)
+        self.table[self.keys & np.uint64(_SLOTS - 1)] = True
+
+    def find(self, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Where `hashes` are in the set: places in `hashes`, and in the keys."""
+        maybe = np.flatnonzero(self.table[hashes & np.uint64(_SLOTS - 1)])
+        if not len(self.keys):
+            return maybe, maybe
+        at = np.minimum(np.searchsorted(self.keys, hashes[maybe]), len(self.keys) - 1)
+        true = self.keys[at] == hashes[maybe]
+        return maybe[true], at[true]
+
+
 class Texts:
     """Texts laid end to end, each followed by one line feed; NULL is empty.
 
@@ -104,12 +124,12 @@ class Texts:
 
 
 def blocks(column: pa.Array, lower: bool = False) -> Iterator[tuple[int, int, Texts]]:
-    """Cut a column into runs of rows of about BLOCK_BYTES (or one longer text)."""
+    """Cut a column into runs of rows: about BLOCK_BYTES (or one longer text), BLOCK_ROWS at most."""
     if isinstance(column, pa.ChunkedArray):
         column = column.combine_chunks()
     sizes = pc.fill_null(pc.binary_length(column), 0).to_numpy(zero_copy_only=False)
     block = np.cumsum(sizes.astype(np.int64) + 1) // BLOCK_BYTES
-    cuts = [0, *(np.flatnonzero(np.diff(block)) + 1).tolist(), len(column)]
+    cuts = sorted({*range(0, len(column), BLOCK_ROWS), *(np.flatnonzero(np.diff(block)) + 1).tolist(), len(column)})
     for a, b in zip(cuts, cuts[1:]):
         if b > a:
             yield a, b, Texts(column.slice(a, b - a), lower)
