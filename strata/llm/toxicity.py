@@ -42,8 +42,8 @@ NEGATION_REACH = 3  # words
 # Lengths in bytes of the word beginnings that the lexicon may hold.
 STEM_LENGTHS = (3, 4, 5, 6, 7, 8)
 LEXICON_SIZE = 1000
-MIN_LOG_ODDS = 1.5
-MIN_SHARE = 0.01  # of the toxic documents, for a stem to be learned
+MIN_LOG_ODDS = 2.0
+MIN_SHARE = 0.03  # of the toxic documents, for a stem to be learned
 TRAINING_ROWS = 12_000
 THRESHOLD = 0.3
 
@@ -165,7 +165,7 @@ def _learn_lexicon(sample: DataFrame) -> tuple[Lookup, np.ndarray]:
     counts = sample.mapInArrow(count, "stem long, toxic long, clean long").groupBy("stem").agg(
         F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
     share = lambda n, of: (F.col(n) + 0.5) / F.lit(of + 1.0)
-    chosen = (counts.filter(F.col("toxic") >= max(2, MIN_SHARE * toxic))
+    chosen = (counts.filter(F.col("toxic") >= max(3, MIN_SHARE * toxic))
               .withColumn("weight", F.log(share("toxic", toxic) / share("clean", clean)))
               .filter(F.col("weight") >= MIN_LOG_ODDS)
               .orderBy(F.desc(F.col("weight") * F.col("toxic")), "stem").limit(LEXICON_SIZE).toArrow())
