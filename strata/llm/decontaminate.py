@@ -104,7 +104,8 @@ def _count_shingles(texts: DataFrame, keys: np.ndarray, sizes: list[int]) -> np.
 def _match(words: _Words, windows: Windows, sizes: list[int], lookup: Lookup, filed: np.ndarray,
            filed_from: np.ndarray, offset: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Occurrences of windows: first word in the block, and window number."""
-    owner, found = owners(words.bounds), []
+    none = np.empty(0, np.int64)
+    owner, found = owners(words.bounds), [(none, none)]
     for size in sizes:
         place, key = lookup.find(words.shingles(size))
         many = filed_from[key + 1] - filed_from[key]

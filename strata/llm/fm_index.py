@@ -15,6 +15,7 @@ class FmIndex:
     """
 
     def __init__(self, symbols: np.ndarray, depth: int):
+        symbols = np.append(symbols, 0)  # no match goes on past the end
         rank, sorted_by = symbols.astype(np.int64), 1
         while sorted_by < depth:
             behind = np.zeros_like(rank)

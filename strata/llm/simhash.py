@@ -127,27 +127,43 @@ def _with_end(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch | No
 
 def near_duplicates(docs: DataFrame, shingle: int = 3, distance: int = 3, text: str = "text",
                     doc_id: str = "doc_id") -> DataFrame:
-    """One row per document: its id, `fingerprint` and `component_id`.
+    """One row per document: its id, `text_hash`, `fingerprint`, `component_id` and `first`.
 
     Documents are linked when their fingerprints differ in at most `distance`
     bits; `component_id` is the smallest id reachable over such links, the
-    document's own included. Texts without words, NULL among them, share the
-    fingerprint zero and are linked like any others. Repeated rows stay apart;
-    a NULL id never becomes a component id unless its whole component has none.
+    document's own included. `first` marks the document that stands for its
+    component, and rows that repeat it exactly. Texts without words, NULL among
+    them, share the fingerprint zero and are linked like any others. Repeated
+    rows stay apart; a component has a NULL id only if all its documents do.
     """
     ensure_checkpoint_dir(docs.sparkSession)
-    marked = with_fingerprints(docs.select(F.col(f"`{doc_id}`").alias("doc_id"), F.col(f"`{text}`").alias("text")),
-                               shingle).checkpoint()
-    classes = marked.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id")).checkpoint()
+    content = F.coalesce(F.col(f"`{text}`").cast("string"), F.lit(""))
+    marked = with_fingerprints(docs.select(F.col(f"`{doc_id}`").alias("doc_id"), F.xxhash64(content).alias("text_hash"),
+                                           content.alias("text")), shingle).checkpoint()
+    row = F.struct(F.col("doc_id").isNull().alias("nameless"), "doc_id", "text_hash")
+    classes = marked.groupBy("fingerprint").agg(F.min(row).alias("lowest")).checkpoint()
     stars = connected_components(close_links(classes.select("fingerprint"), distance))
     rooted = classes.join(stars, F.col("fingerprint") == F.col("node"), "left").select(
-        "fingerprint", "first_id", F.coalesce("component", "fingerprint").alias("root"))
-    smallest = rooted.groupBy("root").agg(F.min("first_id").alias("component_id"))
-    named = rooted.join(smallest, "root").select("fingerprint", "component_id")
+        "fingerprint", "lowest", F.coalesce("component", "fingerprint").alias("root"))
+    lowest = rooted.groupBy("root").agg(F.min("lowest").alias("leader"))
+    named = rooted.join(lowest, "root").select("fingerprint", "leader")
     return marked.join(named, "fingerprint").select(
-        F.col("doc_id").alias(doc_id), F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id")
+        F.col("doc_id").alias(doc_id), "text_hash", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"),
+        F.col("leader.doc_id").alias("component_id"), row.eqNullSafe(F.col("leader")).alias("first"))
+
+
+def first_of_each(docs: DataFrame, shingle: int = 3, distance: int = 3) -> DataFrame:
+    """`docs` (with `doc_id` and `text`) with one document left of each near-duplicate component."""
+    # Both keys are never NULL, so the join and the removal of repeated rows
+    # share one shuffle of the texts.
+    name = F.coalesce(F.col("doc_id").cast("string"), F.lit("")).alias("__name")
+    first = near_duplicates(docs, shingle, distance).filter("first").select(name, F.col("text_hash").alias("__hash"))
+    keyed = docs.withColumns({"__name": name, "__hash": F.xxhash64(F.coalesce(F.col("text").cast("string"), F.lit("")))})
+    kept = keyed.join(first, ["__name", "__hash"], "left_semi").dropDuplicates(["__name", "__hash"])
+    return kept.select(*(F.col(f"`{c}`") for c in docs.columns))
 
 
 def simhash_near_duplicates(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Fingerprint and near-duplicate component of every document."""
-    return near_duplicates(spark.read.parquet(f"{sf_dir}/documents.parquet"))
+    found = near_duplicates(spark.read.parquet(f"{sf_dir}/documents.parquet"))
+    return found.select("doc_id", "fingerprint", "component_id")

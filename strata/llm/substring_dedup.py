@@ -140,7 +140,7 @@ def _search_shard(shard: pa.Table, window: int) -> pa.RecordBatch:
     repeated = first[FmIndex(symbols, 2 * window).repeated(symbols, first + owner[first] + window, window)]
     begins = np.flatnonzero((np.diff(repeated, prepend=-2) != 1) | (np.diff(owner[repeated], prepend=-1) != 0))
     row = owner[repeated[begins]]
-    until = np.append(begins[1:], len(repeated)) - 1
+    until = np.append(begins, len(repeated))[1:] - 1
     return pa.RecordBatch.from_arrays([
         *(shard[c].combine_chunks().take(pa.array(row)) for c in ("anchor", "content")),
         pa.array(repeated[begins] - bounds[row]), pa.array(repeated[until] - repeated[begins] + 1)],
