@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from strata.llm.decontaminate import find_benchmark_passages
 from strata.llm.line_dedup import drop_common_lines
 from strata.llm.quality_rules import judge_quality, train_ngram_model
-from strata.llm.simhash import near_duplicates
+from strata.llm.simhash import first_of_each
 from strata.llm.source_mix import mix_sources
 from strata.session import work_root
 
@@ -32,10 +32,7 @@ def without_common_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def without_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one document of each group of near duplicates, the one with the smallest id."""
-    groups = near_duplicates(docs)
-    first = groups.filter(F.col("doc_id").eqNullSafe(F.col("component_id"))).select("doc_id").distinct()
-    kept = docs.join(first.withColumnRenamed("doc_id", "__kept"), F.col("doc_id").eqNullSafe(F.col("__kept")), "left_semi")
-    return kept.dropDuplicates(["doc_id"])
+    return first_of_each(docs, shingle=3, distance=3)
 
 
 def without_benchmarks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
