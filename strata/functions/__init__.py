@@ -2,7 +2,7 @@
 strict compact-date parsing and path helpers. All are built-in Spark
 expressions, so they run inside generated code and need no Python workers."""
 
-from strata.functions.casts import (digits_to_long, integer_key, lenient_int, lenient_long,
+from strata.functions.casts import (digits_to_long, integer_key, lenient_int, plain_digits_to_long,
                                     truncated_integer_text)
 from strata.functions.dates import (days_between, epoch_to_day, epoch_to_text, parse_mmyyyy,
                                     parse_yyyymmdd)
@@ -10,7 +10,7 @@ from strata.functions.text import (PART_FILE_PATTERN, is_part_file, last_segment
                                    pad_left)
 
 __all__ = [
-    "digits_to_long", "integer_key", "lenient_int", "lenient_long", "truncated_integer_text",
+    "digits_to_long", "integer_key", "lenient_int", "plain_digits_to_long", "truncated_integer_text",
     "days_between", "epoch_to_day", "epoch_to_text", "parse_mmyyyy", "parse_yyyymmdd",
     "PART_FILE_PATTERN", "is_part_file", "last_segment", "matches_whole", "pad_left",
 ]

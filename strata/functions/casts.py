@@ -13,9 +13,9 @@ from pyspark.sql import functions as F
 
 # A plain decimal: optional sign, then digits with an optional fraction, or a
 # bare fraction such as '.5'. At least one digit is required.
-PLAIN_DECIMAL = r"^[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)$"
+PLAIN_DECIMAL = r"^[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)\z"
 # A plain whole number: optional sign and digits only.
-PLAIN_INTEGER = r"^[+-]?[0-9]+$"
+PLAIN_INTEGER = r"^[+-]?[0-9]+\z"
 
 
 def _col(c: Column | str) -> Column:
@@ -40,11 +40,6 @@ def lenient_int(value: Column | str) -> Column:
     return truncated_integer_text(value).try_cast("int")
 
 
-def lenient_long(value: Column | str) -> Column:
-    """As ``lenient_int`` for a 64-bit result."""
-    return truncated_integer_text(value).try_cast("bigint")
-
-
 def digits_to_long(value: Column | str) -> Column:
     """Trimmed text that is an optional sign and digits, as a 64-bit number.
 
@@ -55,6 +50,12 @@ def digits_to_long(value: Column | str) -> Column:
     return F.when(t.rlike(PLAIN_INTEGER), t).try_cast("bigint")
 
 
+def plain_digits_to_long(value: Column | str) -> Column:
+    """Trimmed text of ASCII digits only, as a 64-bit number; a sign gives NULL."""
+    t = F.trim(_col(value))
+    return F.when(t.rlike(r"^[0-9]+\z"), t).try_cast("bigint")
+
+
 def integer_key(value: Column | str) -> Column:
     """A text account id read as an integer join key: trimmed, leading zeros
     ignored, NULL when it is not a whole number (so it never matches)."""

@@ -50,7 +50,7 @@ def parse_yyyymmdd(text: Column | str) -> Column:
     ``'20230230'``, ``'00000000'``, ``' 20230926'`` and ``''`` give NULL.
     """
     t = _col(text)
-    ok = t.rlike(r"^[0-9]{8}$") & (F.substring(t, 1, 4) != "0000")
+    ok = t.rlike(r"^[0-9]{8}\z") & (F.substring(t, 1, 4) != "0000")
     return F.when(ok, F.try_to_date(t, "yyyyMMdd"))
 
 
@@ -58,7 +58,7 @@ def parse_mmyyyy(text: Column | str) -> Column:
     """Exactly six ASCII digits ``MMyyyy`` (month 01-12) as the first day of
     that month, else NULL: ``'092023'`` gives 2023-09-01, ``'92023'`` NULL."""
     t = _col(text)
-    ok = t.rlike(r"^(0[1-9]|1[0-2])[0-9]{4}$") & (F.substring(t, 3, 4) != "0000")
+    ok = t.rlike(r"^(0[1-9]|1[0-2])[0-9]{4}\z") & (F.substring(t, 3, 4) != "0000")
     compact = F.concat(F.substring(t, 3, 4), F.substring(t, 1, 2), F.lit("01"))
     return F.when(ok, F.try_to_date(compact, "yyyyMMdd"))
 

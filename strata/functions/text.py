@@ -20,7 +20,7 @@ def last_segment(path: Column | str, sep: str = "/") -> Column:
 
 def matches_whole(text: Column | str, pattern: str) -> Column:
     """True when the whole text matches the regular expression."""
-    return _col(text).rlike(f"^(?:{pattern})$")
+    return _col(text).rlike(rf"^(?:{pattern})\z")
 
 
 def is_part_file(path: Column | str) -> Column:

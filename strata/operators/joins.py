@@ -3,10 +3,8 @@
 Two costs dominate such a join at scale: shuffling the fact table, and one hot
 key (say a single account with a third of all lines) landing in one task.
 
-* A dimension whose size is proven to be under a bound is broadcast, so the
-  fact table is never shuffled. The bound is in bytes and turned into a row
-  bound from the width of the dimension's columns; it is checked with a capped
-  count (which reads at most bound + 1 rows), never assumed.
+* A dimension whose size is measured to be under a bound is broadcast, so the
+  fact table is never shuffled.
 * Otherwise the join is a shuffle join with hot keys salted: keys holding more
   than ``hot_key_rows`` fact rows are found with a pre-aggregated count, their
   fact rows are spread over ``salt_buckets`` sub-keys and their dimension rows
@@ -14,56 +12,38 @@ key (say a single account with a third of all lines) landing in one task.
   dimension rows it would meet without salting, so inner and left joins keep
   their meaning.
 
-Streaming fact tables cannot be pre-counted; they use the broadcast when the
-dimension is bounded and a plain shuffle join otherwise, where each
-micro-batch bounds the work of a hot key.
+NULL keys match nothing, so a left join spreads them like hot keys. Streaming
+fact tables cannot be counted beforehand; with a large dimension, all their keys
+are spread over a few sub-keys.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import (BooleanType, ByteType, DataType, DateType, IntegerType,
-                               ShortType, StringType, StructType)
+
+from strata.session import ensure_checkpoint_dir
 
 DEFAULT_MAX_BROADCAST_BYTES = 64 * 1024 * 1024
-# Assumed average width of a text value when sizing a broadcast.
-TEXT_BYTES = 48
 DEFAULT_HOT_KEY_ROWS = 1_000_000
 DEFAULT_SALT_BUCKETS = 64
+STREAM_SALT_BUCKETS = 8
 _SALT = "__salt"
 _KEY = "__join_key"
 _HOT = "__hot"
 
 
-def has_at_most(df: DataFrame, rows: int) -> bool:
-    """True when ``df`` has at most ``rows`` rows; reads at most rows + 1."""
-    return df.limit(rows + 1).count() <= rows
-
-
-def _width(t: DataType) -> int:
-    if isinstance(t, StringType):
-        return TEXT_BYTES
-    if isinstance(t, (BooleanType, ByteType)):
-        return 1
-    if isinstance(t, ShortType):
-        return 2
-    if isinstance(t, (IntegerType, DateType)):
-        return 4
-    if isinstance(t, StructType):
-        return sum(_width(f.dataType) for f in t.fields)
-    return 8
-
-
-def row_bound(df: DataFrame, max_bytes: int) -> int:
-    """The most rows of ``df`` that fit in ``max_bytes`` at its column widths
-    (plus a per-row overhead)."""
-    return max(1, max_bytes // (16 + _width(df.schema)))
+def measured_bytes(df: DataFrame) -> int:
+    """Size of the rows of ``df``: fixed widths, and the texts as long as they are."""
+    texts = [c for c, t in df.dtypes if t in ("string", "binary")]
+    text_bytes = sum((F.coalesce(F.octet_length(F.col(f"`{c}`")), F.lit(0)) for c in texts), F.lit(0))
+    rows, total = df.agg(F.count(F.lit(1)), F.coalesce(F.sum(text_bytes), F.lit(0))).first()
+    return total + rows * (16 + 8 * len(df.columns))
 
 
 def fits_broadcast(df: DataFrame, max_bytes: int = DEFAULT_MAX_BROADCAST_BYTES) -> bool:
-    """True when ``df`` is proven to fit in ``max_bytes`` (a capped count)."""
-    return has_at_most(df, row_bound(df, max_bytes))
+    """True when ``df`` is measured to fit in ``max_bytes``, in one aggregate pass."""
+    return measured_bytes(df) <= max_bytes
 
 
 def lookup_join(facts: DataFrame, dim: DataFrame, fact_key: Column, dim_key: Column,
@@ -83,37 +63,36 @@ def lookup_join(facts: DataFrame, dim: DataFrame, fact_key: Column, dim_key: Col
         joined = facts.join(F.broadcast(keyed_dim), fact_key == keyed_dim[_KEY], how)
         return joined.drop(_KEY)
     if facts.isStreaming:
-        return facts.join(keyed_dim, fact_key == keyed_dim[_KEY], how).drop(_KEY)
+        return _salted_join(facts, keyed_dim, fact_key, how, None, STREAM_SALT_BUCKETS)
     return _salted_join(facts, keyed_dim, fact_key, how, hot_key_rows, salt_buckets)
 
 
 def _salted_join(facts: DataFrame, keyed_dim: DataFrame, fact_key: Column, how: str,
-                 hot_key_rows: int, salt_buckets: int) -> DataFrame:
-    keyed_facts = facts.withColumn(_KEY + "_f", fact_key)
+                 hot_key_rows: int | None, salt_buckets: int) -> DataFrame:
+    """Shuffle join with the rows of hot keys (all keys, without ``hot_key_rows``) spread."""
     fk = F.col(_KEY + "_f")
-    # Hot keys: counted with map-side partial aggregation, so the shuffle
-    # carries one row per key and partition. There are at most
-    # rows / hot_key_rows of them; the set is broadcast once its size is checked.
-    hot = (keyed_facts.where(fk.isNotNull()).groupBy(fk.alias(_KEY)).count()
-           .where(F.col("count") > hot_key_rows).select(_KEY, F.lit(True).alias(_HOT)))
-    if fits_broadcast(hot):
-        hot = F.broadcast(hot)
+    salted_facts, salted_dim = facts.withColumn(_KEY + "_f", fact_key), keyed_dim
+    if hot_key_rows is None:
+        salted_facts, salted_dim = (df.withColumn(_HOT, F.lit(True)) for df in (salted_facts, salted_dim))
+    else:
+        # Counted with partial sums per task, once, and stored for both sides.
+        # At most rows / hot_key_rows keys are hot.
+        ensure_checkpoint_dir(facts.sparkSession)
+        hot = (salted_facts.where(fk.isNotNull()).groupBy(fk.alias(_KEY)).count()
+               .where(F.col("count") > hot_key_rows).select(_KEY, F.lit(True).alias(_HOT)).checkpoint())
+        hot = F.broadcast(hot) if fits_broadcast(hot) else hot
+        salted_facts = salted_facts.join(hot, fk == hot[_KEY], "left").drop(_KEY)
+        salted_dim = salted_dim.join(hot, _KEY, "left")
     # A row's bucket comes from a hash of all its values, so recomputing a lost
     # partition assigns every row the same bucket again.
-    row_hash = F.xxhash64(*[F.col(c) for c in facts.columns])
-    salted_facts = (keyed_facts.join(hot, fk == hot[_KEY], "left").drop(_KEY)
-                    .withColumn(_SALT, F.when(F.col(_HOT), F.pmod(row_hash, F.lit(salt_buckets)))
-                                .otherwise(F.lit(0)))
-                    .drop(_HOT))
-    salted_dim = (keyed_dim.join(hot, _KEY, "left")
-                  .withColumn(_SALT, F.explode(
-                      F.when(F.col(_HOT), F.sequence(F.lit(0), F.lit(salt_buckets - 1)))
-                      .otherwise(F.array(F.lit(0)))))
-                  .drop(_HOT))
+    bucket = F.pmod(F.xxhash64(*[F.col(f"`{c}`") for c in facts.columns]), F.lit(salt_buckets))
+    salted_facts = salted_facts.withColumn(
+        _SALT, F.when(F.col(_HOT) | fk.isNull(), bucket).otherwise(F.lit(0))).drop(_HOT)
+    salted_dim = salted_dim.withColumn(_SALT, F.explode(
+        F.when(F.col(_HOT), F.sequence(F.lit(0), F.lit(salt_buckets - 1))).otherwise(F.array(F.lit(0))))).drop(_HOT)
     cond = (salted_facts[_KEY + "_f"] == salted_dim[_KEY]) & (
         salted_facts[_SALT] == salted_dim[_SALT])
-    joined = salted_facts.join(salted_dim, cond, how)
-    return joined.drop(_KEY + "_f", _KEY, _SALT)
+    return salted_facts.join(salted_dim, cond, how).drop(_KEY + "_f", _KEY, _SALT)
 
 
 def anti_lookup(facts: DataFrame, dim: DataFrame, fact_key: Column, dim_key: Column, *,

@@ -8,9 +8,10 @@ loses its files.
 
 from __future__ import annotations
 
+import uuid
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -139,17 +140,42 @@ def write_manifest(tables: list[DataFrame], manifest_location: str) -> None:
 
     Each input must be a direct scan of a table (file metadata does not survive
     a union, so every table contributes its own list). The list is written as
-    headerless text, one URI per line, replacing the previous list.
+    headerless text, one URI per line, into a single file named ``manifest``,
+    replacing the previous one.
     """
     files = None
     for t in tables:
         part = t.select(F.col("_metadata.file_path").alias("value"))
         files = part if files is None else files.unionByName(part)
-    files.distinct().coalesce(1).write.mode("overwrite").text(manifest_location)
+    written = f"{manifest_location}/_new-{uuid.uuid4().hex}"
+    files.distinct().coalesce(1).write.text(written)
+    _move_single_part(files.sparkSession, written, f"{manifest_location}/manifest")
+
+
+def _move_single_part(spark: SparkSession, folder: str, target: str) -> None:
+    """Rename the one part file in ``folder``, made by this run, and remove the folder."""
+    path = spark._jvm.org.apache.hadoop.fs.Path
+    source, final = path(folder), path(target)
+    fs = source.getFileSystem(spark._jsc.hadoopConfiguration())
+    part = fs.globStatus(path(f"{folder}/part-*"))[0].getPath()
+    # One step where the storage can replace files, so readers always find a list.
+    spark._jvm.org.apache.hadoop.fs.FileContext.getFileContext(
+        final.toUri(), spark._jsc.hadoopConfiguration()).rename(part, final, _overwrite(spark))
+    fs.delete(source, True)
+
+
+def _overwrite(spark: SparkSession):
+    """The Java argument list that asks a rename to replace its target."""
+    option = spark._jvm.org.apache.hadoop.fs.Options.Rename
+    options = spark.sparkContext._gateway.new_array(option, 1)
+    options[0] = option.OVERWRITE
+    return options
 
 
 # CSV written for other systems: a quoted field keeps blanks and commas, an
 # embedded quote is doubled, and NULL is written as \N so it differs from ''.
+# In texts, a backslash is doubled and line breaks become \n and \r, so a row
+# is always one line and no text can read as NULL.
 EXPORT_CSV_OPTIONS = {
     "header": "false", "quote": '"', "escape": '"', "nullValue": "\\N",
     "emptyValue": '""', "ignoreLeadingWhiteSpace": "false",
@@ -157,6 +183,22 @@ EXPORT_CSV_OPTIONS = {
 }
 
 
+def _escape_text(c: Column) -> Column:
+    for plain, escaped in (("\\", "\\\\"), ("\n", "\\n"), ("\r", "\\r")):
+        c = F.replace(c, F.lit(plain), F.lit(escaped))
+    return c
+
+
+def _unescape_text(c: Column) -> Column:
+    # Cut at doubled backslashes first: what is left of them only starts breaks.
+    breaks = lambda part: F.replace(F.replace(part, F.lit("\\n"), F.lit("\n")), F.lit("\\r"), F.lit("\r"))
+    return F.array_join(F.transform(F.split(c, r"\\\\"), breaks), "\\")
+
+
+def _map_texts(df: DataFrame, change) -> DataFrame:
+    return df.withColumns({c: change(F.col(f"`{c}`")) for c, t in df.dtypes if t == "string"})
+
+
 def export_csv(df: DataFrame, uri: str, *, compression: str | None = None,
                mode: str = "overwrite", options: dict[str, str] | None = None) -> None:
     """Unload rows as CSV files at a target URI (any Hadoop file system).
@@ -167,7 +209,7 @@ def export_csv(df: DataFrame, uri: str, *, compression: str | None = None,
     """
     opts = dict(EXPORT_CSV_OPTIONS)
     opts.update(options or {})
-    writer = df.write.mode(mode).options(**opts)
+    writer = _map_texts(df, _escape_text).write.mode(mode).options(**opts)
     if compression:
         writer = writer.option("compression", compression)
     writer.csv(uri)
@@ -180,4 +222,4 @@ def read_export_csv(spark: SparkSession, uri: str, schema: str,
     opts.update(options or {})
     opts.pop("quoteAll", None)
     opts["emptyValue"] = ""
-    return spark.read.options(**opts).schema(schema).csv(uri)
+    return _map_texts(spark.read.options(**opts).schema(schema).csv(uri), _unescape_text)

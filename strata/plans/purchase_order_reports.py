@@ -4,12 +4,16 @@ header is computed with the same transforms the streaming flows use."""
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strata.functions import days_between, digits_to_long, pad_left
 from strata.operators.joins import anti_lookup, fits_broadcast
+from strata.operators.sinks import Namespace, save_table
 from strata.plans import purchase_orders as po
+from strata.session import work_root
 from strata.sources.tables import raw_table
 
 
@@ -127,6 +131,13 @@ def unparsable_dates(spark: SparkSession, raw_dir: str) -> DataFrame:
         bad(_wbs(spark, raw_dir), po.WBS, "PONumber"))
 
 
+def quarantine_unparsable_dates(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Store the report of unparsable dates as a table of its own and return that table."""
+    ns = Namespace(f"quarantine_{os.urandom(4).hex()}", work_root(spark, "quarantine")).create(spark)
+    return save_table(unparsable_dates(spark, raw_dir), ns, "po_unparsable_dates",
+                      comment="One row per landed date text that names no day or month, by feed and field.")
+
+
 def zip_cast_failures(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Distinct WBS ZIP texts that do not become a number, with their counts."""
     z = F.col("VendorZip")

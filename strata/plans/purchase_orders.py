@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from strata.functions import digits_to_long, parse_mmyyyy, parse_yyyymmdd
+from strata.functions import plain_digits_to_long, parse_mmyyyy, parse_yyyymmdd
 from strata.operators.joins import lookup_join
 
 # The canonical purchase-order header: column names and types, in order.
@@ -94,7 +94,7 @@ def silver(bronze: DataFrame, feed: FeedSpec, vendors: DataFrame | None = None)
     """
     replaced = {c: feed.parse_date(F.col(c)) for c in feed.date_columns}
     if feed.zip_column:
-        replaced[feed.zip_column] = digits_to_long(F.col(feed.zip_column))
+        replaced[feed.zip_column] = plain_digits_to_long(F.col(feed.zip_column))
     df = bronze.select(*feed.columns).withColumns(replaced).withColumn(
         "SOURCE_FLAG", F.lit(feed.flag))
     if feed.vendor_key:

@@ -24,12 +24,18 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, LongType, StringType, StructField, StructType
 
 from strata.functions import epoch_to_day, epoch_to_text, integer_key, lenient_int
 from strata.operators.joins import lookup_join
 from strata.operators.quality import Expectation, apply_expectations
 
-ORDER_COLUMNS = ["order_number", "customer_id", "order_date", "sales", "unit_price", "state"]
+# Landed order columns with their types. ``sales`` and ``state`` stay text, since
+# their values must be kept exactly as they arrived.
+ORDER_SCHEMA = StructType([StructField(c, t) for c, t in [
+    ("order_number", LongType()), ("customer_id", LongType()), ("order_date", LongType()),
+    ("sales", StringType()), ("unit_price", DoubleType()), ("state", StringType())]])
+ORDER_COLUMNS = ORDER_SCHEMA.names
 SILVER_COLUMNS = ["customer_id", "customer_name", "sales", "order_date", "order_number",
                   "unit_price", "state"]
 BATCH_GOLD_KEYS = ["order_number", "order_date", "state", "customer_id"]

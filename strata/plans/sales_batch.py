@@ -19,7 +19,7 @@ from strata.operators.sinks import Namespace, save_table
 from strata.plans import sales
 from strata.sources.csv import DEFAULT_DIALECT, CsvDialect, read_csv
 
-ORDER_HINTS = {"sales": StringType(), "state": StringType()}
+ORDER_HINTS = {f.name: f.dataType for f in sales.ORDER_SCHEMA.fields}
 CUSTOMER_HINTS = {"customer_id": StringType(), "customer_name": StringType()}
 LAYER_TABLES = {
     "bronze_sales_order": "sales_order",
@@ -64,8 +64,9 @@ class BatchRun:
     silver: DataFrame
     gold: DataFrame
 
-    def preview(self, n: int = 5) -> DataFrame:
-        return limit_rows(self.gold, n)
+    def preview(self, n: int = 5) -> dict[str, DataFrame]:
+        """A few rows of the first and the last layer."""
+        return {"bronze": limit_rows(self.bronze_orders, n), "gold": limit_rows(self.gold, n)}
 
 
 def run(spark: SparkSession, orders_landing: str, customers_landing: str, ns: Namespace,

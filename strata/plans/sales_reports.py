@@ -176,7 +176,8 @@ def hot_account_share(spark: SparkSession, raw_dir: str, k: int = 10,
     top = top_k_with_ties(per_account, "line_count", k)
     return (top.select("customer_id", "line_count",
                        (F.col("line_count") / F.lit(float(max(total_lines, 1)))).alias("line_share"),
-                    F.col("ny_lines").cast("bigint").alias("ny_lines")))
+                    F.col("ny_lines").cast("bigint").alias("ny_lines"))
+            .orderBy(F.desc("line_count"), "customer_id"))
 
 
 def valid_order_number_metrics(spark: SparkSession, raw_dir: str) -> DataFrame:
@@ -184,9 +185,3 @@ def valid_order_number_metrics(spark: SparkSession, raw_dir: str) -> DataFrame:
     rows before the drop, in one aggregate pass."""
     before = sales.enrich_live(_orders(spark, raw_dir), _customers(spark, raw_dir))
     return expectation_metrics(before, [sales.VALID_ORDER_NUMBER])
-
-
-def expect_warn(spark: SparkSession, raw_dir: str) -> DataFrame:
-    """Declarative silver with the order-number rule only reported: rows stay."""
-    return sales.enrich_live(_orders(spark, raw_dir), _customers(spark, raw_dir))
-

@@ -24,10 +24,6 @@ SESSION_SETTINGS = {
     "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "4",
     "spark.sql.ansi.enabled": "true",
     "spark.ui.enabled": "false",
-    # A landing zone holds many small files. Spark lists more than this many
-    # paths with a distributed job (one task per path); below it the driver
-    # lists them directly, which is far cheaper for per-file batches.
-    "spark.sql.sources.parallelPartitionDiscovery.threshold": "100000",
 }
 
 
@@ -46,17 +42,13 @@ def build_session(master: str | None = None, app_name: str = "strata",
         builder = builder.config(key, value)
     spark = builder.getOrCreate()
     spark.conf.set("spark.sql.session.timeZone", "UTC")
+    # Landing zones hold many small files. Spark lists them with a job of up to
+    # this many tasks; by default every file gets its own.
+    spark.conf.set("spark.sql.sources.parallelPartitionDiscovery.parallelism",
+                   str(2 * spark.sparkContext.defaultParallelism))
     return spark
 
 
-def apply_settings(spark: SparkSession, keys: tuple[str, ...] | None = None) -> None:
-    """Apply the job settings (or the named subset) to an existing session."""
-    for key, value in SESSION_SETTINGS.items():
-        if keys is None or key in keys:
-            if key.startswith("spark.sql."):
-                spark.conf.set(key, value)
-
-
 def checkpoint_dir(spark: SparkSession) -> str | None:
     """The shared folder the cluster names in ``spark.checkpoint.dir``, if any."""
     configured = spark.sparkContext.getCheckpointDir()

@@ -1,25 +1,37 @@
-"""CSV landing zones: batch reads with type inference, and file streams with a
-stored schema.
+"""CSV landing zones, read in batch or as streams.
 
-A landing zone is a folder (or glob) that new CSV files are dropped into. The
-batch reader infers types in one pass; the stream reader needs a fixed schema,
-which is discovered once from the files present and stored as JSON next to the
-stream's checkpoint, so later runs bind every file to the same columns.
+A landing zone is a folder (or glob) that new CSV files are dropped into, at any
+depth. Every
+file is parsed by its own header line, so columns are bound by name whatever
+their order, and line breaks inside quoted fields stay in the field. Values are
+read as text first; ``with_types`` then casts them and keeps what does not fit in
+a rescued-data column, so nothing that landed is lost.
+
+Files are parsed whole, one at a time per task, and must fit into its memory.
 """
 
 from __future__ import annotations
 
+import csv
+import io
 import json
+from collections.abc import Iterator
 from dataclasses import dataclass, field
 
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyarrow import csv as arrow_csv
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import (ByteType, DataType, IntegerType, LongType, ShortType, StringType,
                                StructField, StructType)
 
-from strata.sources.files import read_text_file, write_text_file
+from strata.sources.files import MAX_FILE_AGE, file_stream, read_text_file, write_text_file
 
 RESCUED_COLUMN = "_rescued_data"
+WHOLE_FILES = "path string, modificationTime timestamp, length bigint, content binary"
+_NEW_COLUMNS = "columns not in the stored schema: "
 
 
 @dataclass(frozen=True)
@@ -38,7 +50,7 @@ class CsvDialect:
     def options(self) -> dict[str, str]:
         opts = {
             "header": str(self.header).lower(), "sep": self.sep, "quote": self.quote,
-            "escape": self.escape, "nullValue": self.null_value, "encoding": self.encoding,
+            "escape": self.escape, "recursiveFileLookup": "true", "nullValue": self.null_value, "encoding": self.encoding,
             # keep blanks around values exactly as landed
             "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false",
         }
@@ -71,7 +83,7 @@ def all_text(schema: StructType) -> StructType:
 
 
 def header_schema(spark: SparkSession, path: str, dialect: CsvDialect = DEFAULT_DIALECT) -> StructType:
-    """Column names from the header rows, every column typed as text."""
+    """Column names from one file's header row, every column typed as text."""
     names = spark.read.options(**dialect.options()).csv(path).schema
     return all_text(names)
 
@@ -85,107 +97,139 @@ def infer_schema(spark: SparkSession, path: str, dialect: CsvDialect = DEFAULT_D
     return apply_hints(widen_integral(inferred), hints)
 
 
-def read_csv(spark: SparkSession, path: str, *, infer: bool = True,
-             schema: StructType | None = None, dialect: CsvDialect = DEFAULT_DIALECT,
-             hints: dict[str, DataType] | None = None) -> DataFrame:
-    """Read a landing zone in batch with a header row.
+def header_names(spark: SparkSession, path: str, dialect: CsvDialect = DEFAULT_DIALECT) -> list[str]:
+    """Every column name of any file at ``path``; the first header's order comes first."""
+
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for content in batch.column(0):
+                yield pa.RecordBatch.from_arrays([pa.array([json.dumps(_header(content.as_py(), dialect))])], names=["names"])
+
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(path).select("content")
+    headers = files.mapInArrow(read, "names string").distinct().orderBy("names").collect()
+    first = header_schema(spark, path, dialect).names
+    return list(dict.fromkeys([*first, *(n for h in headers for n in json.loads(h.names))]))
+
 
-    With ``infer`` the types come from the data (one extra pass); pass a
-    ``schema`` to skip that pass. Otherwise every column is text.
+def _header(content: bytes, dialect: CsvDialect) -> list[str]:
+    lines = io.TextIOWrapper(io.BytesIO(content), dialect.encoding, newline="")
+    return next(csv.reader(lines, delimiter=dialect.sep, quotechar=dialect.quote), [])
+
+
+def _parse(content: bytes, dialect: CsvDialect) -> pa.Table:
+    names = _header(content, dialect)
+    return arrow_csv.read_csv(
+        pa.BufferReader(content), arrow_csv.ReadOptions(encoding=dialect.encoding, block_size=max(len(content), 1)),
+        arrow_csv.ParseOptions(delimiter=dialect.sep, quote_char=dialect.quote, newlines_in_values=True),
+        arrow_csv.ConvertOptions(column_types=dict.fromkeys(names, pa.string()), null_values=[dialect.null_value],
+                                 strings_can_be_null=True))
+
+
+def parse_files(files: DataFrame, columns: list[str], dialect: CsvDialect = DEFAULT_DIALECT,
+                grow: bool = False) -> DataFrame:
+    """Rows of whole CSV files (``path``, ``content``) as text columns, bound by name.
+
+    A column that a file lacks is NULL. Values of columns outside ``columns`` go
+    to ``_rescued_data`` as a JSON object; with ``grow`` they fail the read
+    instead, naming the columns, so that the caller can extend its schema.
+    ``_source_file`` is the file's name.
     """
-    if schema is None:
-        schema = infer_schema(spark, path, dialect, hints) if infer else header_schema(
-            spark, path, dialect)
-    return spark.read.options(**dialect.options()).schema(schema).csv(path)
+    schema = all_text(StructType([StructField(c, StringType()) for c in (*columns, RESCUED_COLUMN, "_source_file")]))
+
+    def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for path, content in zip(batch.column(0), batch.column(1)):
+                if not len(content.as_buffer()):
+                    continue
+                table = _parse(content.as_py(), dialect)
+                extra = [c for c in table.column_names if c not in columns]
+                if extra and grow:
+                    raise ValueError(f"{_NEW_COLUMNS}{json.dumps(extra)}")
+                rescued = [json.dumps({k: v for k, v in row.items() if v is not None}, ensure_ascii=False)
+                           for row in table.select(extra).to_pylist()] if extra else None
+                nothing = pa.nulls(len(table), pa.string())
+                parts = [table[c] if c in table.column_names else nothing for c in columns]
+                name = pa.array([path.as_py().rsplit("/", 1)[-1]] * len(table), pa.string())
+                lost = nothing if rescued is None else pc.replace_with_mask(
+                    pa.array(rescued, pa.string()), pa.array([r == "{}" for r in rescued]), pa.scalar(None, pa.string()))
+                yield from pa.table([*parts, lost, name], names=schema.names).to_batches()
+
+    return files.select("path", "content").mapInArrow(parse, schema)
+
+
+def with_types(df: DataFrame, schema: StructType) -> DataFrame:
+    """Cast text columns to ``schema``; text that does not fit goes to ``_rescued_data``.
+
+    That column holds a JSON object of column name and text, or NULL where
+    everything fits. It is added to what ``df`` has rescued already.
+    """
+    typed = {f.name: F.col(f"`{f.name}`").try_cast(f.dataType) for f in schema.fields}
+    misfit = [(F.lit(c), F.when(F.col(f"`{c}`").isNotNull() & v.isNull(), F.col(f"`{c}`"))) for c, v in typed.items()]
+    lost = F.map_filter(F.create_map(*(x for pair in misfit for x in pair)), lambda _, v: v.isNotNull())
+    if RESCUED_COLUMN in df.columns:
+        earlier = F.coalesce(F.from_json(RESCUED_COLUMN, "map<string,string>"), F.expr("map()").cast("map<string,string>"))
+        lost = F.map_concat(earlier, lost)
+    return df.select(*(v.alias(c) for c, v in typed.items()),
+                     F.when(F.size(lost) > 0, F.to_json(lost)).alias(RESCUED_COLUMN))
 
 
-def stored_schema(spark: SparkSession, path: str, schema_file: str, *,
-                  infer: bool, dialect: CsvDialect = DEFAULT_DIALECT,
-                  hints: dict[str, DataType] | None = None,
-                  fallback: StructType | None = None) -> StructType:
-    """The schema kept at ``schema_file``; discovered and written on first use.
+def read_csv(spark: SparkSession, path: str, *, infer: bool = True,
+             schema: StructType | None = None, dialect: CsvDialect = DEFAULT_DIALECT,
+             hints: dict[str, DataType] | None = None) -> DataFrame:
+    """Read a landing zone in batch.
 
-    Discovery reads the files present once. With ``infer`` false every column is
-    text. An empty landing zone needs a ``fallback`` schema from the caller.
+    Types come from ``schema``, else from the data with ``infer`` (``hints``
+    fix single columns, and if they name every column no value is inspected);
+    otherwise every column is text. Text that does not fit is in
+    ``_rescued_data``.
     """
+    if schema is None:
+        names, hints = header_names(spark, path, dialect), hints or {}
+        inferred = {}
+        if infer and not set(names) <= set(hints):
+            inferred = {f.name: f.dataType for f in infer_schema(spark, path, dialect).fields}
+        schema = StructType([StructField(n, hints.get(n, inferred.get(n, StringType()))) for n in names])
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(path)
+    return with_types(parse_files(files, schema.names, dialect), schema)
+
+
+def stored_schema(spark: SparkSession, path: str, schema_file: str,
+                  dialect: CsvDialect = DEFAULT_DIALECT) -> StructType:
+    """The text columns kept at ``schema_file``; on first use those of a landed file."""
     text = read_text_file(spark, schema_file)
     if text:
         return StructType.fromJson(json.loads(text))
-    try:
-        schema = infer_schema(spark, path, dialect, hints) if infer else header_schema(
-            spark, path, dialect)
-    except Exception:
-        if fallback is None:
-            raise
-        schema = fallback
+    schema = header_schema(spark, path, dialect)
     if not schema.fields:
-        if fallback is None:
-            raise ValueError(f"no files to discover a schema from at {path}")
-        schema = fallback
+        raise ValueError(f"no files to discover a schema from at {path}")
     write_text_file(spark, schema_file, schema.json())
     return schema
 
 
-def stream_csv(spark: SparkSession, path: str, schema: StructType, *,
-               dialect: CsvDialect = DEFAULT_DIALECT, rescue: bool = False,
-               max_files_per_trigger: int | None = None) -> DataFrame:
-    """Stream each new file of a landing zone once, bound to a fixed schema.
+def grow_schema(spark: SparkSession, schema_file: str, failure: StreamingQueryException) -> bool:
+    """Add the columns that stopped a growing stream to its stored schema.
 
-    Headers are checked against the schema (``enforceSchema`` off), so a file
-    whose columns are reordered fails instead of silently swapping values. With
-    ``rescue``, a malformed row keeps its raw line in ``_rescued_data``.
+    False if the stream failed for another reason. Restarted from its
+    checkpoint, the stream then takes the files that it could not place.
     """
-    reader = spark.readStream.options(**dialect.options()).option("enforceSchema", "false")
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    if rescue:
-        schema = StructType(schema.fields + [StructField(RESCUED_COLUMN, StringType(), True)])
-        reader = reader.option("mode", "PERMISSIVE").option("columnNameOfCorruptRecord",
-                                                            RESCUED_COLUMN)
-    return reader.schema(schema).csv(path)
+    found = str(failure).partition(_NEW_COLUMNS)[2]
+    if not found:
+        return False
+    added, _ = json.JSONDecoder().raw_decode(found)
+    known = StructType.fromJson(json.loads(read_text_file(spark, schema_file) or "{}"))
+    write_text_file(spark, schema_file, all_text(StructType(
+        known.fields + [StructField(c, StringType()) for c in added if c not in known.names])).json())
+    return True
 
 
-def drop_rescued(df: DataFrame) -> DataFrame:
-    return df.drop(RESCUED_COLUMN)
-
-
-def with_source_file(df: DataFrame, column: str = "_source_file") -> DataFrame:
-    """Tag each row with the name of the file it was read from."""
-    return df.withColumn(column, F.col("_metadata.file_name"))
-
-
-def file_headers(spark: SparkSession, path: str) -> DataFrame:
-    """The header line of every landed file: ``(file_path, header)``.
+def stream_csv(spark: SparkSession, path: str, schema: StructType, *,
+               dialect: CsvDialect = DEFAULT_DIALECT, grow: bool = False,
+               max_files_per_trigger: int | None = None, max_file_age: str = MAX_FILE_AGE,
+               archive: str | None = None) -> DataFrame:
+    """Stream each new file of a landing zone once, as text columns bound by name.
 
-    Only the first split of each file is considered, and within a split lines
-    keep file order, so the line with the smallest row id is the header.
-    """
-    lines = (spark.read.text(path)
-             .select("value", F.col("_metadata.file_path").alias("file_path"),
-                     F.col("_metadata.file_block_start").alias("block"),
-                     F.monotonically_increasing_id().alias("line_id"))
-             .where(F.col("block") == 0))
-    return lines.groupBy("file_path").agg(F.min_by("value", "line_id").alias("header"))
-
-
-def read_csv_by_header(spark: SparkSession, path: str,
-                       dialect: CsvDialect = DEFAULT_DIALECT) -> DataFrame:
-    """Read a landing zone whose files may differ in column order or columns.
-
-    Files are grouped by their header line; each group is read with its own
-    header and the groups are combined by column name, so a reordered file
-    never swaps values and a column missing from some files is NULL there.
-    Every column is text. Only the list of files (metadata, not rows) reaches
-    the driver.
+    See ``parse_files`` for columns that ``schema`` lacks. With ``archive``,
+    finished files move to that folder, which keeps the landing zone small.
     """
-    groups = (file_headers(spark, path).groupBy("header")
-              .agg(F.sort_array(F.collect_list("file_path")).alias("files"))
-              .orderBy("header").collect())
-    out = None
-    for g in groups:
-        part = spark.read.options(**dialect.options()).csv(list(g["files"]))
-        part = part.select(*[F.col(f"`{c}`").cast("string").alias(c) for c in part.columns])
-        out = part if out is None else out.unionByName(part, allowMissingColumns=True)
-    if out is None:
-        raise ValueError(f"no files at {path}")
-    return out
+    reader = file_stream(spark.readStream.format("binaryFile").schema(WHOLE_FILES), max_files_per_trigger, max_file_age, archive)
+    return parse_files(reader.load(path), schema.names, dialect, grow)

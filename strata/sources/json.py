@@ -1,43 +1,14 @@
-"""JSON-lines landing zones read as streams with types inferred once."""
+"""JSON-lines landing zones read as streams."""
 
 from __future__ import annotations
 
-import json
-
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import DataType, StructType
-
-from strata.sources.csv import apply_hints, widen_integral
-from strata.sources.files import read_text_file, write_text_file
-
-
-def infer_json_schema(spark: SparkSession, path: str,
-                      hints: dict[str, DataType] | None = None) -> StructType:
-    """Types inferred from the JSON files present, integers widened to bigint.
-
-    Floats are not read as decimals and text is never parsed into dates, so
-    values keep the form they were written in.
-    """
-    inferred = (spark.read.option("prefersDecimal", "false").option("inferTimestamp", "false")
-                .json(path).schema)
-    return apply_hints(widen_integral(inferred), hints)
-
+from pyspark.sql.types import StructType
 
-def stored_json_schema(spark: SparkSession, path: str, schema_file: str,
-                       hints: dict[str, DataType] | None = None) -> StructType:
-    """The stored schema of a JSON landing zone, inferred and kept on first use."""
-    text = read_text_file(spark, schema_file)
-    if text:
-        return StructType.fromJson(json.loads(text))
-    schema = infer_json_schema(spark, path, hints)
-    write_text_file(spark, schema_file, schema.json())
-    return schema
+from strata.sources.files import MAX_FILE_AGE, file_stream
 
 
 def stream_json(spark: SparkSession, path: str, schema: StructType,
-                max_files_per_trigger: int | None = None) -> DataFrame:
-    """Stream each new JSON-lines file once, bound to the stored schema."""
-    reader = spark.readStream.schema(schema)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.json(path)
+                max_files_per_trigger: int | None = None, max_file_age: str = MAX_FILE_AGE) -> DataFrame:
+    """Stream each new JSON-lines file once, bound to ``schema``."""
+    return file_stream(spark.readStream.schema(schema), max_files_per_trigger, max_file_age).json(path)

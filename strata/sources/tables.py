@@ -5,6 +5,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from strata.sources.files import file_stream
+
 
 def raw_table(spark: SparkSession, raw_dir: str, name: str) -> DataFrame:
     """A raw input table stored as ``<raw_dir>/<name>.parquet``."""
@@ -16,29 +18,17 @@ def scan_table(spark: SparkSession, name: str) -> DataFrame:
     return spark.table(name)
 
 
-def scan_table_sql(spark: SparkSession, name: str) -> DataFrame:
-    """A catalog table through SQL text, the name bound as an identifier."""
-    return spark.sql("SELECT * FROM IDENTIFIER(:t)", args={"t": name})
-
-
 def snapshot(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
     """Committed rows of a path table a stream writes to.
 
     A file-sink folder is read through its commit log, so files of failed or
-    unfinished batches are not visible.
+    unfinished batches are not visible. Files written before a column was added
+    give NULL there.
     """
-    return spark.read.format(fmt).load(path)
+    return spark.read.format(fmt).option("mergeSchema", "true").load(path)
 
 
 def stream_path(spark: SparkSession, path: str, schema, fmt: str = "parquet",
                 max_files_per_trigger: int | None = None) -> DataFrame:
     """Stream the rows appended to a path table."""
-    reader = spark.readStream.format(fmt).schema(schema)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.load(path)
-
-
-def stream_table(spark: SparkSession, name: str) -> DataFrame:
-    """Stream the rows appended to a catalog table."""
-    return spark.readStream.table(name)
+    return file_stream(spark.readStream.format(fmt).schema(schema), max_files_per_trigger).load(path)

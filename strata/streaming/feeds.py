@@ -20,15 +20,16 @@ all feeds (``read_po_header``). Each feed starts and stops on its own.
 from __future__ import annotations
 
 from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
-from pyspark.errors import AnalysisException
+from pyspark.errors import AnalysisException, StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from strata.operators.sinks import append_stream_to_path, write_manifest
 from strata.plans import purchase_orders as po
-from strata.sources.csv import DEFAULT_DIALECT, CsvDialect, stored_schema, stream_csv
+from strata.sources.csv import DEFAULT_DIALECT, CsvDialect, grow_schema, stored_schema, stream_csv
 from strata.sources.tables import snapshot, stream_path
 from strata.streaming.runner import await_caught_up
 
@@ -81,25 +82,29 @@ def _spec(feed: str | po.FeedSpec) -> po.FeedSpec:
 
 def start_bronze(spark: SparkSession, root: str, feed: str | po.FeedSpec, *,
                  available_now: bool = True, processing_time: str | None = None,
-                 dialect: CsvDialect = DEFAULT_DIALECT) -> StreamingQuery:
+                 dialect: CsvDialect = DEFAULT_DIALECT,
+                 max_files_per_trigger: int | None = None) -> StreamingQuery:
     """Stream new landing files into bronze, every column as text.
 
     Column names are discovered from the headers once and stored; types are
-    never inferred, so codes such as '012023' keep their leading zeros.
+    never inferred, so codes such as '012023' keep their leading zeros. A file
+    with a column that the stored schema lacks stops the stream; ``run_feed``
+    then adds the column and goes on.
     """
     spec = _spec(feed)
     layout = FeedLayout(root, spec.name)
-    schema = stored_schema(spark, layout.landing, layout.schema_file, infer=False,
-                           dialect=dialect)
-    stream = stream_csv(spark, layout.landing, schema, dialect=dialect)
-    return append_stream_to_path(stream, layout.bronze, layout.checkpoint("bronze"),
+    schema = stored_schema(spark, layout.landing, layout.schema_file, dialect)
+    stream = stream_csv(spark, layout.landing, schema, dialect=dialect, grow=True,
+                        max_files_per_trigger=max_files_per_trigger)
+    return append_stream_to_path(stream.select(*schema.names), layout.bronze, layout.checkpoint("bronze"),
                                  available_now=available_now, processing_time=processing_time,
                                  query_name=f"bronze_{spec.name}")
 
 
 def start_silver(spark: SparkSession, root: str, feed: str | po.FeedSpec,
                  vendors: DataFrame | None = None, *, available_now: bool = True,
-                 processing_time: str | None = None) -> StreamingQuery:
+                 processing_time: str | None = None,
+                 max_files_per_trigger: int | None = None) -> StreamingQuery:
     """Stream bronze rows into silver: dates parsed, feed tagged, vendor joined.
 
     The vendor master is read when the query starts; caught-up runs therefore
@@ -108,7 +113,7 @@ def start_silver(spark: SparkSession, root: str, feed: str | po.FeedSpec,
     spec = _spec(feed)
     layout = FeedLayout(root, spec.name)
     bronze_schema = snapshot(spark, layout.bronze).schema
-    rows = stream_path(spark, layout.bronze, bronze_schema)
+    rows = stream_path(spark, layout.bronze, bronze_schema, max_files_per_trigger=max_files_per_trigger)
     out = po.silver(rows, spec, vendors)
     return append_stream_to_path(out, layout.silver, layout.checkpoint("silver"),
                                  available_now=available_now, processing_time=processing_time,
@@ -116,21 +121,45 @@ def start_silver(spark: SparkSession, root: str, feed: str | po.FeedSpec,
 
 
 def start_gold(spark: SparkSession, root: str, feed: str | po.FeedSpec, *,
-               available_now: bool = True, processing_time: str | None = None) -> StreamingQuery:
+               available_now: bool = True, processing_time: str | None = None,
+               max_files_per_trigger: int | None = None) -> StreamingQuery:
     """Stream silver rows, conformed to the canonical header, into this feed's
     part of the gold table. The schema is checked before the query starts."""
     spec = _spec(feed)
     layout = FeedLayout(root, spec.name)
     silver_schema = snapshot(spark, layout.silver).schema
-    out = po.gold(stream_path(spark, layout.silver, silver_schema), spec)
+    rows = stream_path(spark, layout.silver, silver_schema, max_files_per_trigger=max_files_per_trigger)
+    out = po.gold(rows, spec)
     po.check_canonical(out)
     return append_stream_to_path(out, layout.gold, layout.checkpoint("gold"),
                                  available_now=available_now, processing_time=processing_time,
                                  query_name=f"gold_{spec.name}")
 
 
+def run_bronze(spark: SparkSession, root: str, feed: str | po.FeedSpec,
+               max_files_per_trigger: int | None = None) -> None:
+    """Catch bronze up, adding columns that new files bring to the stored schema."""
+    while True:
+        try:
+            await_caught_up(start_bronze(spark, root, feed, max_files_per_trigger=max_files_per_trigger))
+            return
+        except StreamingQueryException as failure:
+            if not grow_schema(spark, FeedLayout(root, _spec(feed).name).schema_file, failure):
+                raise
+
+
+def run_feeds(spark: SparkSession, root: str, vendors: Callable[[], DataFrame] | None = None,
+              feeds: tuple[str, ...] = ("ubs", "wbs"), max_files_per_trigger: int | None = None) -> None:
+    """Carry several feeds to gold side by side; they share no table."""
+    with ThreadPoolExecutor(len(feeds)) as pool:
+        runs = [pool.submit(run_feed, spark, root, feed, vendors, max_files_per_trigger) for feed in feeds]
+        for run in runs:
+            run.result()
+
+
 def run_feed(spark: SparkSession, root: str, feed: str | po.FeedSpec,
-             vendors: Callable[[], DataFrame] | None = None) -> None:
+             vendors: Callable[[], DataFrame] | None = None,
+             max_files_per_trigger: int | None = None) -> None:
     """Carry a feed from landing to gold and stop once caught up.
 
     The layers run in order, each from its own checkpoint, so a rerun with no
@@ -139,10 +168,10 @@ def run_feed(spark: SparkSession, root: str, feed: str | po.FeedSpec,
     facts), so each run sees the current master.
     """
     spec = _spec(feed)
-    await_caught_up(start_bronze(spark, root, spec))
+    run_bronze(spark, root, spec, max_files_per_trigger)
     master = vendors() if (spec.vendor_key and vendors) else None
-    await_caught_up(start_silver(spark, root, spec, master))
-    await_caught_up(start_gold(spark, root, spec))
+    await_caught_up(start_silver(spark, root, spec, master, max_files_per_trigger=max_files_per_trigger))
+    await_caught_up(start_gold(spark, root, spec, max_files_per_trigger=max_files_per_trigger))
 
 
 def start_feed(spark: SparkSession, root: str, feed: str | po.FeedSpec,
@@ -178,10 +207,13 @@ def read_po_header(spark: SparkSession, root: str,
 
 
 def _committed(spark: SparkSession, path: str) -> DataFrame | None:
+    """The table at ``path``, or None before its first commit; other faults are raised."""
     try:
         return snapshot(spark, path)
-    except AnalysisException:
-        return None
+    except AnalysisException as failure:
+        if failure.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            return None
+        raise
 
 
 def publish_manifest(spark: SparkSession, root: str,

@@ -10,7 +10,11 @@ Two modes serve every flow:
 
 from __future__ import annotations
 
-from pyspark.sql.streaming import StreamingQuery
+import threading
+from collections import defaultdict
+
+from pyspark.sql import SparkSession
+from pyspark.sql.streaming import StreamingQuery, StreamingQueryListener
 
 
 def await_caught_up(query: StreamingQuery, timeout_s: float | None = None) -> StreamingQuery:
@@ -25,27 +29,49 @@ def await_caught_up(query: StreamingQuery, timeout_s: float | None = None) -> St
     return query
 
 
-def process_available(queries: list[StreamingQuery]) -> None:
-    """Let continuously running queries process everything landed so far."""
-    for q in queries:
-        q.processAllAvailable()
-
-
 def stop_all(queries: list[StreamingQuery]) -> None:
     for q in queries:
         if q.isActive:
             q.stop()
 
 
-def observed_metrics(query: StreamingQuery, name: str) -> list[dict]:
-    """The metrics a query observed under ``name``, one dict per micro-batch
-    (only batches that processed rows report them)."""
-    out = []
-    for progress in query.recentProgress:
-        metrics = (progress.get("observedMetrics") or {}).get(name) if isinstance(
-            progress, dict) else (progress.observedMetrics or {}).get(name)
+class MetricsCollector(StreamingQueryListener):
+    """Gathers what streams observe under one name, batch by batch as they finish.
+
+    Spark keeps only the latest progress reports of a query, so a long run has to
+    be listened to. Use it as a context manager around the run.
+    """
+
+    def __init__(self, spark: SparkSession, name: str):
+        self.spark, self.name = spark, name
+        self._seen: dict[tuple[str, int], dict] = {}
+        self._ended: dict[str, threading.Event] = defaultdict(threading.Event)
+
+    def __enter__(self) -> MetricsCollector:
+        self.spark.streams.addListener(self)
+        return self
+
+    def __exit__(self, *_) -> None:
+        self.spark.streams.removeListener(self)
+
+    def onQueryStarted(self, event) -> None:
+        pass
+
+    def onQueryIdle(self, event) -> None:
+        pass
+
+    def onQueryProgress(self, event) -> None:
+        metrics = event.progress.observedMetrics.get(self.name)
         if metrics is not None:
-            row = metrics.asDict() if hasattr(metrics, "asDict") else dict(metrics)
-            batch = progress["batchId"] if isinstance(progress, dict) else progress.batchId
-            out.append({"batch_id": batch, **row})
-    return out
+            self._seen[str(event.progress.runId), event.progress.batchId] = metrics.asDict()
+
+    def onQueryTerminated(self, event) -> None:
+        self._ended[str(event.runId)].set()
+
+    def batches(self, query: StreamingQuery, timeout_s: float = 60) -> list[dict]:
+        """The metrics of every batch of a finished query, oldest first."""
+        # Reports arrive in order, so the last one precedes the end of the query.
+        if not self._ended[str(query.runId)].wait(timeout_s):
+            raise TimeoutError(f"the reports of stream {query.name or query.id} did not arrive")
+        return [{"batch_id": batch, **metrics} for (run, batch), metrics in sorted(self._seen.items())
+                if run == str(query.runId)]

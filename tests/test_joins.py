@@ -4,7 +4,7 @@ with a hot key, and a plain join used as the brute-force check."""
 import pytest
 from pyspark.sql import functions as F
 
-from strata.operators.joins import anti_lookup, has_at_most, lookup_join
+from strata.operators.joins import anti_lookup, fits_broadcast, lookup_join
 
 from .compare import assert_same_rows
 
@@ -38,11 +38,18 @@ def test_broadcast_and_salted_paths_agree(spark, facts, dim, how):
     assert_same_rows(salted.collect(), expected)
 
 
-def test_salted_join_spreads_the_hot_key(spark, facts, dim):
-    salted = lookup_join(facts, dim, F.col("k"), key(dim), "inner", max_broadcast_bytes=1,
-                         hot_key_rows=50, salt_buckets=8)
-    plan = salted._jdf.queryExecution().executedPlan().toString()
-    assert "BroadcastNestedLoopJoin" not in plan and "CartesianProduct" not in plan
+def test_salted_join_spreads_hot_and_null_keys(spark, facts, dim):
+    nulls = spark.createDataFrame([(None, i, "n") for i in range(300)], facts.schema)
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        salted = lookup_join(facts.union(nulls), dim, F.col("k"), key(dim), "left", max_broadcast_bytes=1,
+                             hot_key_rows=50, salt_buckets=8)
+        spread = salted.select("k", F.spark_partition_id().alias("part")).distinct().groupBy("k").agg(
+            F.count("*").alias("n")).collect()
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
+    spread = {r["k"]: r["n"] for r in spread}
+    assert spread[1] > 1 and spread[None] > 1 and spread[2] == 1
 
 
 def test_anti_lookup(spark, facts, dim):
@@ -50,6 +57,6 @@ def test_anti_lookup(spark, facts, dim):
     assert sorted(r["k"] if r["k"] is not None else -1 for r in got) == [-1, 3, 9]
 
 
-def test_has_at_most(spark):
-    df = spark.range(10)
-    assert has_at_most(df, 10) and not has_at_most(df, 9)
+def test_size_of_long_texts_is_measured(spark):
+    assert not fits_broadcast(spark.createDataFrame([("x" * 1000,)] * 10, "t string"), 9000)
+    assert fits_broadcast(spark.createDataFrame([("x",)] * 10, "t string"), 9000)

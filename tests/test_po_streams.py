@@ -103,14 +103,18 @@ def test_late_vendor_rows_are_never_revised(spark, scratch):
     assert nums == ["2", "2", "8"]
 
 
-def test_reordered_header_fails_instead_of_swapping(spark, scratch):
+def test_feed_goes_on_when_files_gain_and_reorder_columns(spark, scratch):
     root = scratch
     land(root, "wbs", "wbs_1.csv", WBS_ROWS_1)
     feeds.run_feed(spark, root, "wbs")
-    header = list(reversed(po.WBS_COLUMNS))
-    write_csv(f"{root}/landing/wbs", "wbs_2.csv", header, [tuple(reversed(WBS_ROWS_1[0]))])
-    with pytest.raises(Exception):
+    header = ["Note", *reversed(po.WBS_COLUMNS)]
+    write_csv(f"{root}/landing/wbs", "wbs_2.csv", header, [("hello", *reversed(WBS_ROWS_1[0]))])
+    for _ in range(2):
         feeds.run_feed(spark, root, "wbs")
+    bronze = snapshot(spark, feeds.FeedLayout(root, "wbs").bronze)
+    expected = [(*r, None) for r in WBS_ROWS_1] + [(*WBS_ROWS_1[0], "hello")]
+    assert_same_rows(bronze.select(*po.WBS_COLUMNS, "Note").collect(), expected)
+    assert feeds.read_po_header(spark, root).where("PONumber = '1'").distinct().count() == 1
 
 
 def test_gold_schema_checked(spark):

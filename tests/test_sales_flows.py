@@ -60,7 +60,7 @@ def test_declarative_refresh_is_incremental(spark, scratch, landing):
     assert_same_rows(first.gold.collect(),
                      sales.totals_live(sales.clean_live(orders, customers)).collect())
     assert first.metrics and first.metrics[0]["valid_order_number__failed"] == 1
-    assert table_comment(spark, ns.name("sales_order_in_ny")) == "Sales orders in NY."
+    assert table_comment(spark, ns.name("sales_order_in_ny")) == sales_declarative.COMMENTS["sales_order_in_ny"]
 
     sales_declarative.refresh(spark, landing, ns)  # idle rerun
     assert spark.table(ns.name("sales_orders_raw")).count() == len(ORDERS_1)
@@ -75,7 +75,7 @@ def test_declarative_refresh_is_incremental(spark, scratch, landing):
                      sales.clean_live(orders, customers).collect())
     assert_same_rows(spark.table(ns.name("sales_order_in_ny_table")).collect(),
                      third.gold.collect())
-    assert table_comment(spark, ns.name("sales_order_in_ny")) == "Sales orders in NY."
+    assert table_comment(spark, ns.name("sales_order_in_ny")) == sales_declarative.COMMENTS["sales_order_in_ny"]
     metrics = sales_declarative.quality_metrics(spark, ns).collect()
     assert [(r["passed_records"], r["failed_records"]) for r in metrics] == [(10, 1)]
     assert sales_declarative.preview_gold(spark, ns, 2).count() == 2
@@ -91,13 +91,36 @@ def test_bronze_keeps_landed_text(spark, scratch, landing):
     assert spark.table(ns.name("sales_orders_raw")).count() == len(ORDERS_1) + len(ORDERS_2)
     raw = spark.table(ns.name("sales_orders_raw"))
     assert [f.dataType.simpleString() for f in raw.schema.fields] == [
-        "bigint", "bigint", "bigint", "string", "double", "string"]
+        "bigint", "bigint", "bigint", "string", "double", "string", "string"]
     assert sorted(r["sales"] for r in raw.collect() if r["sales"] is not None) == sorted(
         r[3] for r in ORDERS_1 + ORDERS_2 if r[3] is not None)
     cust = spark.table(ns.name("customers")).collect()
     assert sorted(r["customer_id"] for r in cust) == sorted(r[0] for r in CUSTOMERS)
 
 
+def test_every_batch_reports_its_metrics(spark, scratch, landing):
+    # Made-up lines: one of the two in each file lacks its order number.
+    ns = ns_for(scratch, "batches")
+    for i in range(5):
+        write_csv(landing.orders, f"more_{i}.csv", ORDER_HEADER, [(None, *ORDERS_1[0][1:]), ORDERS_1[0]])
+    spark.conf.set("spark.sql.streaming.numRecentProgressUpdates", "2")
+    try:
+        result = sales_declarative.refresh(spark, sales_declarative.Landing(
+            landing.orders, landing.customers, max_files_per_trigger=1), ns)
+    finally:
+        spark.conf.unset("spark.sql.streaming.numRecentProgressUpdates")
+    assert len(result.metrics) == 6 and sum(m["valid_order_number__failed"] for m in result.metrics) == 6
+
+
+def test_warn_rule_counts_and_keeps(spark, scratch, landing):
+    ns = ns_for(scratch, "warn")
+    sales_declarative.refresh(spark, landing, ns)
+    stored = sales_declarative.update_with_warn_rule(spark, ns)
+    assert stored.where("order_number IS NULL").count() == 1 and stored.count() == 8
+    counts = sales_declarative.quality_metrics(spark, ns, "sales_orders_reported").collect()
+    assert [tuple(r) for r in counts] == [("valid_order_number", "warn", 7, 1)]
+
+
 def test_fail_rule_leaves_table_unchanged(spark, scratch, landing):
     ns = ns_for(scratch, "fail")
     sales_declarative.refresh(spark, landing, ns)
@@ -114,7 +137,7 @@ def test_batch_flow_and_rerun(spark, scratch, landing):
     run = sales_batch.run(spark, landing.orders, landing.customers, ns)
     orders, customers = as_frames(spark, ORDERS_1)
     assert_same_rows(run.gold.collect(), sales.totals_batch(sales.clean_batch(orders, customers)).collect())
-    assert run.preview(5).count() <= 5
+    assert run.preview(5)["bronze"].count() == 5
     counts = {r["layer"]: r["row_count"] for r in sales_batch.layer_row_counts(spark, ns).collect()}
     assert counts["bronze_sales_order"] == len(ORDERS_1) and counts["bronze_customer"] == len(CUSTOMERS)
     gold_rows = run.gold.count()

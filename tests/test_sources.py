@@ -1,14 +1,13 @@
-"""Landing-zone readers: stored schemas, rescued input, file lineage, JSON."""
+"""Landing-zone readers: stored schemas, rescued input, late files, JSON."""
 
 import json
 import os
+import time
 
-from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StringType, StructField, StructType
+from pyspark.sql.types import StringType, StructType
 
-from strata.sources.csv import (read_csv, read_csv_by_header, stored_schema, stream_csv,
-                                with_source_file)
-from strata.sources.json import stored_json_schema, stream_json
+from strata.sources.csv import all_text, read_csv, stored_schema, stream_csv, with_types
+from strata.sources.json import stream_json
 
 from .landing import write_csv
 
@@ -22,9 +21,9 @@ def run_to_memory(df, name):
 def test_schema_is_discovered_once_and_kept(spark, scratch):
     land = f"{scratch}/land"
     write_csv(land, "a.csv", ["id", "code"], [("1", "012023")])
-    first = stored_schema(spark, land, f"{scratch}/schema", infer=False)
+    first = stored_schema(spark, land, f"{scratch}/schema")
     write_csv(land, "b.csv", ["id", "code", "extra"], [("2", "022023", "x")])
-    again = stored_schema(spark, land, f"{scratch}/schema", infer=False)
+    again = stored_schema(spark, land, f"{scratch}/schema")
     assert first == again and [f.name for f in again.fields] == ["id", "code"]
 
 
@@ -32,45 +31,49 @@ def test_inference_widens_integers_and_keeps_hinted_text(spark, scratch):
     land = f"{scratch}/land"
     write_csv(land, "a.csv", ["n", "sales"], [("1", "2"), ("3", "4.5")])
     df = read_csv(spark, land, hints={"sales": StringType()})
-    assert [f.dataType.simpleString() for f in df.schema.fields] == ["bigint", "string"]
+    assert df.dtypes == [("n", "bigint"), ("sales", "string"), ("_rescued_data", "string")]
     assert sorted(r["sales"] for r in df.collect()) == ["2", "4.5"]
 
 
-def test_rescued_rows_keep_their_raw_line(spark, scratch):
+def test_misfits_and_unknown_columns_are_rescued(spark, scratch):
     land = f"{scratch}/land"
-    write_csv(land, "a.csv", ["id", "qty"], [("1", "5"), ("2", "not a number")])
-    schema = StructType([StructField("id", StringType()), StructField("qty", LongType())])
-    rows = run_to_memory(stream_csv(spark, land, schema, rescue=True), "rescued_case").collect()
-    bad = [r for r in rows if r["_rescued_data"] is not None]
-    assert len(rows) == 2 and len(bad) == 1 and "not a number" in bad[0]["_rescued_data"]
+    write_csv(land, "a.csv", ["id", "price"], [("1", "5"), ("A-2", "6"), (None, None)])
+    write_csv(land, "b.csv", ["note", "price", "id"], [("new", "2.5", "3"), (None, "x", "y")])
+    schema = StructType.fromDDL("id bigint, price double")
+    rows = run_to_memory(with_types(stream_csv(spark, land, schema), schema), "rescued_case").collect()
+    assert sorted(map(tuple, rows), key=str) == sorted([
+        (1, 5.0, None), (None, 6.0, '{"id":"A-2"}'), (None, None, None), (3, 2.5, '{"note":"new"}'),
+        (None, None, '{"id":"y","price":"x"}')], key=str)
 
 
-def test_source_file_lineage(spark, scratch):
+def test_files_older_than_the_newest_are_taken(spark, scratch):
     land = f"{scratch}/land"
-    write_csv(land, "orders_1.csv", ["id"], [("1",), ("2",)])
-    write_csv(land, "orders_2.csv", ["id"], [("3",)])
-    df = with_source_file(read_csv(spark, land, infer=False))
-    got = {r["id"]: r["_source_file"] for r in df.collect()}
-    assert got == {"1": "orders_1.csv", "2": "orders_1.csv", "3": "orders_2.csv"}
-
-
-def test_json_stream_infers_once(spark, scratch):
+    schema = StructType.fromDDL("id string")
+    copy = lambda: stream_csv(spark, land, schema).select("id").writeStream.option(
+        "checkpointLocation", f"{scratch}/cp").trigger(availableNow=True).start(f"{scratch}/out").awaitTermination()
+    write_csv(land, "new.csv", ["id"], [("1",)])
+    copy()
+    write_csv(land, "late.csv", ["id"], [("2",)])
+    ten_days_ago = time.time() - 10 * 86400
+    os.utime(f"{land}/late.csv", (ten_days_ago, ten_days_ago))
+    copy()
+    assert sorted(r.id for r in spark.read.parquet(f"{scratch}/out").collect()) == ["1", "2"]
+
+
+def test_json_stream_keeps_text(spark, scratch):
     land = f"{scratch}/json"
     os.makedirs(land)
     with open(f"{land}/a.json", "w") as fh:
-        fh.write(json.dumps({"order_number": 1, "sales": "12.5", "unit_price": 2.5}) + "\n")
-        fh.write(json.dumps({"order_number": None, "sales": "", "state": "NY"}) + "\n")
-    schema = stored_json_schema(spark, land, f"{scratch}/schema")
-    rows = run_to_memory(stream_json(spark, land, schema), "json_case")
-    assert rows.count() == 2
-    types = {f.name: f.dataType.simpleString() for f in schema.fields}
-    assert types["order_number"] == "bigint" and types["sales"] == "string"
-    assert rows.where(F.col("sales") == "").count() == 1
+        fh.write(json.dumps({"order_number": 1, "sales": "12.5", "unit_price": 2}) + "\n")
+        fh.write(json.dumps({"order_number": "A-3", "sales": "", "unit_price": 2.5}) + "\n")
+    schema = StructType.fromDDL("order_number bigint, sales string, unit_price double")
+    rows = run_to_memory(with_types(stream_json(spark, land, all_text(schema)), schema), "json_case").collect()
+    assert sorted(map(tuple, rows), key=str) == [(1, "12.5", 2.0, None), (None, "", 2.5, '{"order_number":"A-3"}')]
 
 
-def test_drifting_headers_bind_by_name(spark, scratch):
+def test_columns_bind_by_name_and_line_breaks_stay(spark, scratch):
     land = f"{scratch}/land"
-    write_csv(land, "a.csv", ["id", "code"], [("1", "x"), ("2", "y")])
+    write_csv(land, "a.csv", ["id", "code"], [("1", "x"), ("2", "two\r\nlines")])
     write_csv(land, "b.csv", ["code", "id", "extra"], [("z", "3", "e")])
-    rows = {r["id"]: (r["code"], r["extra"]) for r in read_csv_by_header(spark, land).collect()}
-    assert rows == {"1": ("x", None), "2": ("y", None), "3": ("z", "e")}
+    rows = {r["id"]: (r["code"], r["extra"]) for r in read_csv(spark, land, infer=False).collect()}
+    assert rows == {"1": ("x", None), "2": ("two\r\nlines", None), "3": ("z", "e")}
