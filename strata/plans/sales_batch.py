@@ -12,14 +12,13 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType
+from pyspark.sql.types import StringType, StructType
 
 from strata.operators.preview import limit_rows
 from strata.operators.sinks import Namespace, save_table
 from strata.plans import sales
 from strata.sources.csv import DEFAULT_DIALECT, CsvDialect, read_csv
 
-ORDER_HINTS = {f.name: f.dataType for f in sales.ORDER_SCHEMA.fields}
 CUSTOMER_HINTS = {"customer_id": StringType(), "customer_name": StringType()}
 LAYER_TABLES = {
     "bronze_sales_order": "sales_order",
@@ -34,12 +33,10 @@ def _mode(replace: bool) -> str:
 
 
 def load_bronze(spark: SparkSession, landing: str, ns: Namespace, table: str, *,
-                hints: dict | None = None, columns: list[str] | None = None,
+                hints: dict | None = None, schema: StructType | None = None,
                 replace: bool = False, dialect: CsvDialect = DEFAULT_DIALECT) -> DataFrame:
-    """Read every landed file (header row, inferred types) into a bronze table."""
-    df = read_csv(spark, landing, infer=True, dialect=dialect, hints=hints)
-    if columns:
-        df = df.select(*columns)
+    """Read every landed file into a bronze table, with the given or inferred types."""
+    df = read_csv(spark, landing, schema=schema, dialect=dialect, hints=hints)
     return save_table(df, ns, table, mode=_mode(replace))
 
 
@@ -74,8 +71,8 @@ def run(spark: SparkSession, orders_landing: str, customers_landing: str, ns: Na
         dialect: CsvDialect = DEFAULT_DIALECT) -> BatchRun:
     """Run the layers in order; each is readable by name afterwards."""
     ns.create(spark)
-    orders = load_bronze(spark, orders_landing, ns, "sales_order", hints=ORDER_HINTS,
-                         columns=sales.ORDER_COLUMNS, replace=replace, dialect=dialect)
+    orders = load_bronze(spark, orders_landing, ns, "sales_order", schema=sales.ORDER_SCHEMA,
+                         replace=replace, dialect=dialect)
     customers = load_bronze(spark, customers_landing, ns, "customer", hints=CUSTOMER_HINTS,
                             replace=replace, dialect=dialect)
     silver = build_silver(spark, ns, replace)

@@ -178,17 +178,14 @@ def read_csv(spark: SparkSession, path: str, *, infer: bool = True,
              hints: dict[str, DataType] | None = None) -> DataFrame:
     """Read a landing zone in batch.
 
-    Types come from ``schema``, else from the data with ``infer`` (``hints``
-    fix single columns, and if they name every column no value is inspected);
-    otherwise every column is text. Text that does not fit is in
-    ``_rescued_data``.
+    With a ``schema`` the files are read once. Otherwise one more pass finds the
+    types of the first file's columns (``hints`` fix single ones) or, without
+    ``infer``, the names of all files' columns, which are then text. Text that
+    does not fit, and columns that the schema lacks, are in ``_rescued_data``.
     """
     if schema is None:
-        names, hints = header_names(spark, path, dialect), hints or {}
-        inferred = {}
-        if infer and not set(names) <= set(hints):
-            inferred = {f.name: f.dataType for f in infer_schema(spark, path, dialect).fields}
-        schema = StructType([StructField(n, hints.get(n, inferred.get(n, StringType()))) for n in names])
+        schema = infer_schema(spark, path, dialect, hints) if infer else all_text(StructType(
+            [StructField(n, StringType()) for n in header_names(spark, path, dialect)]))
     files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(path)
     return with_types(parse_files(files, schema.names, dialect), schema)
 
