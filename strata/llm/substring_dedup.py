@@ -165,7 +165,9 @@ def remove_repeated_passages(docs: DataFrame, window: int = WINDOW, text: str =
     content = F.coalesce(F.col(f"`{text}`").cast("string"), F.lit(""))
     docs = docs.select(F.col(f"`{doc_id}`").alias("doc_id"), F.xxhash64(content).alias("text_hash"), content.alias("__text"))
     stretches = _find_stretches(docs, window)
-    shared = stretches.groupBy("anchor").agg(F.count("*").alias("n")).filter("n > 1")
+    # Stored, so that the join shuffles it anew: Spark splits the stretches of a hot
+    # anchor between tasks only where both sides come straight from a shuffle.
+    shared = stretches.groupBy("anchor").agg(F.count("*").alias("n")).filter("n > 1").select("anchor").checkpoint()
     stretches = stretches.join(shared, "anchor", "left_semi").checkpoint()
     contents = stretches.groupBy("anchor", "content").agg(
         F.count("*").alias("copies"), F.max("size").alias("size"), F.min(F.struct(*DOCUMENT, "start")).alias("place")).checkpoint()
