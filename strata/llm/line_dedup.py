@@ -13,6 +13,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from strata.session import ensure_checkpoint_dir
+
 WHITE_SPACE = " \t\n\x0b\f\r"
 UPPER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 KEY = ["key_a", "key_b"]
@@ -39,6 +41,7 @@ def line_bitmaps(docs: DataFrame, min_documents: int = 10, min_length: int = 1,
     bit first. A NULL or empty text is one empty line. Rows with the same id and
     text count as one document and share one bitmap; an empty table gives none.
     """
+    ensure_checkpoint_dir(docs.sparkSession)
     split = docs.select(*_identity(docs, text, doc_id), F.posexplode(_lines_of(text)).alias("line", "content"))
     key = F.translate(F.btrim("content", F.lit(WHITE_SPACE)), UPPER, UPPER.lower())
     lines = split.select(*DOCUMENT, "line", key.alias("key")).select(
@@ -48,7 +51,9 @@ def line_bitmaps(docs: DataFrame, min_documents: int = 10, min_length: int = 1,
               .sortWithinPartitions(*KEY, *DOCUMENT, "line"))
     occurrence = F.row_number().over(Window.partitionBy(*KEY, *DOCUMENT).orderBy("line"))
     firsts = ranged.withColumn("occurrence", occurrence).filter("occurrence = 1")
-    common = firsts.groupBy(*KEY).agg(F.count("*").alias("n")).filter(F.col("n") >= min_documents)
+    # Stored, so that the join below shuffles it anew: Spark splits the lines of a
+    # hot key between tasks only where both sides come straight from a shuffle.
+    common = firsts.groupBy(*KEY).agg(F.count("*").alias("n")).filter(F.col("n") >= min_documents).checkpoint()
     kept = lines.join(common, KEY, "left").select(
         *DOCUMENT, F.expr("line div 64").alias("part"),
         F.when(F.col("n").isNull(), F.expr("shiftleft(1L, line % 64)")).otherwise(F.lit(0).cast("long")).alias("bit"))
