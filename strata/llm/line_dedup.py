@@ -47,6 +47,8 @@ def line_bitmaps(docs: DataFrame, min_documents: int = 10, min_length: int = 1,
     lines = split.select(*DOCUMENT, "line", key.alias("key")).select(
         *DOCUMENT, "line", *(F.when(F.length("key") >= min_length, h).alias(n) for n, h in zip(
             KEY, (F.xxhash64("key"), F.hash("key")))))
+    # A few numbers per line, read three times below, so the texts are split once.
+    lines = lines.checkpoint()
     ranged = (lines.filter(F.col("key_a").isNotNull()).repartitionByRange(*KEY, *DOCUMENT)
               .sortWithinPartitions(*KEY, *DOCUMENT, "line"))
     occurrence = F.row_number().over(Window.partitionBy(*KEY, *DOCUMENT).orderBy("line"))
