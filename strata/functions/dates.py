@@ -16,6 +16,7 @@ SECONDS_PER_DAY = 86400
 # outside that range have no four-digit-year text and become NULL.
 FIRST_DAY = -719162
 LAST_DAY = 2932896
+MILLISECONDS_FROM = 100_000_000_000
 
 
 def _col(c: Column | str) -> Column:
@@ -34,6 +35,13 @@ def epoch_to_day(seconds: Column | str) -> Column:
     return F.when(day.between(FIRST_DAY, LAST_DAY), F.date_from_unix_date(day.cast("int")))
 
 
+def epoch_to_month(epoch: Column | str) -> Column:
+    """First day of the UTC month of epoch seconds, or of milliseconds landed by
+    mistake: values from 100,000,000,000 on, which are past year 5000 as seconds."""
+    e = _col(epoch).try_cast("bigint")
+    return F.trunc(epoch_to_day(F.when(e >= MILLISECONDS_FROM, F.floor(e / 1000)).otherwise(e)), "month")
+
+
 def epoch_to_text(seconds: Column | str) -> Column:
     """Epoch seconds as UTC text ``yyyy-MM-dd HH:mm:ss``; NULL past year 9999."""
     s = _col(seconds).try_cast("bigint")

@@ -13,6 +13,17 @@ def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+FULL_WIDTH = "".join(chr(first + i) for first in (0xFF21, 0xFF41) for i in range(26))
+PLAIN_LETTERS = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz"
+
+
+def clean_code(text: Column | str) -> Column:
+    """A short code in one spelling: plain letters for full-width ones, no blanks
+    around it, upper case. Empty text becomes NULL."""
+    t = F.col(text) if isinstance(text, str) else text
+    return F.nullif(F.upper(F.trim(F.translate(t, FULL_WIDTH, PLAIN_LETTERS))), F.lit(""))
+
+
 def last_segment(path: Column | str, sep: str = "/") -> Column:
     """The text after the last separator; text without one is kept whole."""
     return F.split_part(_col(path), F.lit(sep), F.lit(-1))

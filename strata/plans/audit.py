@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from strata.functions import integer_key
+from strata.functions import epoch_to_day, integer_key, parse_yyyymmdd
 from strata.sources.tables import raw_table
 
 # Landing zones and the raw table each one fills.
@@ -51,6 +51,27 @@ def repeated_lines_by_file(spark: SparkSession, raw_dir: str) -> DataFrame:
                     (F.col("row_count") - F.col("distinct_rows")).alias("repeated_rows")))
 
 
+def late_arrivals(spark: SparkSession, raw_dir: str, after_days: int = 7) -> DataFrame:
+    """Landed order files with lines that came more than ``after_days`` days after
+    their order day, and the order days to work through again because of them.
+
+    Lines are first counted per file and late day, so a large file is a few rows
+    when its totals are made. Lines and files without a real day are never late.
+    """
+    landed = parse_yyyymmdd(F.regexp_extract("_source_file", r"(?:^|[^0-9])([0-9]{8})(?:[^0-9]|$)", 1))
+    day = epoch_to_day("order_date")
+    per_day = (raw_table(spark, raw_dir, "sales_orders_raw")
+               .select("_source_file", F.when(F.datediff(landed, day) > after_days, day).alias("late_day"))
+               .groupBy("_source_file", "late_day").agg(F.count(F.lit(1)).alias("n")))
+    return (per_day.groupBy("_source_file")
+            .agg(F.sum("n").alias("line_count"),
+                 F.sum(F.when(F.col("late_day").isNotNull(), F.col("n"))).alias("late_lines"),
+                 F.min("late_day").alias("oldest_order_day"), F.count("late_day").alias("order_days"))
+            .where(F.col("late_lines") > 0)
+            .select("_source_file", landed.alias("landing_day"), "line_count", "late_lines", "oldest_order_day",
+                    "order_days", F.datediff(landed, "oldest_order_day").alias("max_days_late")))
+
+
 def customer_name_changes(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Integer account ids whose customer rows carry more than one distinct
     non-NULL name (for example a name edited in a later fix file)."""

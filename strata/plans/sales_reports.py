@@ -8,10 +8,10 @@ report and its table can never drift apart.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from strata.functions import epoch_to_day, epoch_to_text, integer_key, lenient_int
+from strata.functions import clean_code, epoch_to_day, epoch_to_month, epoch_to_text, integer_key, lenient_int
 from strata.operators.aggregates import top_k_with_ties
 from strata.operators.joins import anti_lookup
 from strata.operators.quality import expectation_metrics
@@ -180,6 +180,37 @@ def hot_account_share(spark: SparkSession, raw_dir: str, k: int = 10,
             .orderBy(F.desc("line_count"), "customer_id"))
 
 
+def monthly_revenue(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Revenue (units times price) per month and state. Repeated lines of a file
+    count once, states are brought to one spelling, and milliseconds are read as such."""
+    lines = raw_table(spark, raw_dir, "sales_orders_raw").distinct()
+    amount = lenient_int("sales") * F.col("unit_price")
+    return (lines.select(epoch_to_month("order_date").alias("order_month"), clean_code("state").alias("state"),
+                         "order_number", amount.alias("amount"))
+            .groupBy("order_month", "state")
+            .agg(F.count(F.lit(1)).alias("line_count"), F.countDistinct("order_number").alias("order_count"),
+                 F.sum("amount").alias("revenue"),
+                 F.count_if(F.col("amount").isNull()).cast("bigint").alias("unpriced_lines")))
+
+
+def cohort_retention(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Accounts that order again, by the month of their first order.
+
+    An account's distinct months are gathered first, with partial sets on the
+    map side, so an account with a large part of all lines is one small row.
+    """
+    months = (_orders(spark, raw_dir).select("customer_id", epoch_to_month("order_date").alias("month"))
+              .dropna().groupBy("customer_id").agg(F.collect_set("month").alias("months")))
+    active = months.select(F.array_min("months").alias("cohort_month"), F.explode("months").alias("month"))
+    later = (12 * (F.year("month") - F.year("cohort_month")) + F.month("month") - F.month("cohort_month")).cast("int")
+    counts = (active.groupBy("cohort_month", later.alias("months_later"))
+              .agg(F.count(F.lit(1)).alias("active_accounts")))
+    # Everyone is active in the first month, so the largest count is the cohort's size.
+    size = F.max("active_accounts").over(Window.partitionBy("cohort_month"))
+    return counts.select("cohort_month", "months_later", size.alias("cohort_size"), "active_accounts",
+                         (F.col("active_accounts") / size).alias("retention"))
+
+
 def valid_order_number_metrics(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Pass and fail counts of the order-number rule over declarative silver
     rows before the drop, in one aggregate pass."""
