@@ -75,6 +75,31 @@ def replace_table(df: DataFrame, ns: Namespace, table: str, comment: str | None
     return save_table(df, ns, table, mode="overwrite", comment=comment, properties=properties)
 
 
+def swap_table(df: DataFrame, ns: Namespace, table: str, comment: str | None = None) -> DataFrame:
+    """Set a table to ``df``, which may read the table itself.
+
+    The rows go to a new folder, and only then does the catalog point the table
+    there. A run that fails leaves the table as it was, and running queries keep
+    the files they read. Folders of earlier versions stay until they are cleared.
+    """
+    spark, name = df.sparkSession, ns.name(table)
+    folder = f"{ns.location(table)}/version-{uuid.uuid4().hex}"
+    df.write.format(ns.fmt).save(folder)
+    if spark.catalog.tableExists(name):
+        spark.sql(f"ALTER TABLE {name} SET LOCATION {_sql_string(folder)}")
+        spark.catalog.refreshTable(name)
+    else:
+        spark.catalog.createTable(name, path=folder, source=ns.fmt, schema=df.schema)
+    set_table_metadata(spark, name, comment)
+    return spark.table(name)
+
+
+def table_version(spark: SparkSession, name: str) -> str:
+    """The folder name of what ``swap_table`` stored last."""
+    described = spark.sql(f"DESCRIBE TABLE EXTENDED {name}").where("col_name = 'Location'").first()
+    return described["data_type"].rstrip("/").rsplit("/", 1)[-1]
+
+
 def set_table_metadata(spark: SparkSession, name: str, comment: str | None,
                        properties: dict[str, str] | None = None) -> None:
     if comment is not None:

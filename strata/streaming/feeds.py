@@ -209,7 +209,7 @@ def read_po_header(spark: SparkSession, root: str,
 def _committed(spark: SparkSession, path: str) -> DataFrame | None:
     """The table at ``path``, or None before its first commit; other faults are raised."""
     try:
-        return snapshot(spark, path)
+        return snapshot(spark, path).select(*po.CANONICAL_NAMES)
     except AnalysisException as failure:
         if failure.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
             return None
