@@ -172,9 +172,14 @@ def write_manifest(tables: list[DataFrame], manifest_location: str) -> None:
     for t in tables:
         part = t.select(F.col("_metadata.file_path").alias("value"))
         files = part if files is None else files.unionByName(part)
-    written = f"{manifest_location}/_new-{uuid.uuid4().hex}"
-    files.distinct().coalesce(1).write.text(written)
-    _move_single_part(files.sparkSession, written, f"{manifest_location}/manifest")
+    write_single_file(files.distinct(), manifest_location, "manifest")
+
+
+def write_single_file(lines: DataFrame, folder: str, name: str) -> None:
+    """Write lines of text as the file ``name``, replacing an older one in one step."""
+    written = f"{folder}/_new-{uuid.uuid4().hex}"
+    lines.coalesce(1).write.text(written)
+    _move_single_part(lines.sparkSession, written, f"{folder}/{name}")
 
 
 def _move_single_part(spark: SparkSession, folder: str, target: str) -> None:

@@ -15,21 +15,29 @@ not share one file-sink folder: the sink's commit log is keyed by batch
 number, so one writer's batch 0 would hide the other's. Each feed therefore
 owns a sub-folder with its own log, and readers union the committed rows of
 all feeds (``read_po_header``). Each feed starts and stops on its own.
+
+Frequent runs leave many small gold files. ``compact_gold`` rewrites them into few
+and records which ones that replaces; the sink and its log stay untouched, so the
+feeds go on from their checkpoints.
 """
 
 from __future__ import annotations
 
+import json
+import uuid
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
+from urllib.parse import unquote
 
 from pyspark.errors import AnalysisException, StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from strata.operators.sinks import append_stream_to_path, write_manifest
+from strata.operators.sinks import append_stream_to_path, write_manifest, write_single_file
 from strata.plans import purchase_orders as po
 from strata.sources.csv import DEFAULT_DIALECT, CsvDialect, grow_schema, stored_schema, stream_csv
+from strata.sources.files import read_text_file
 from strata.sources.tables import snapshot, stream_path
 from strata.streaming.runner import await_caught_up
 
@@ -60,6 +68,10 @@ class FeedLayout:
     def gold(self) -> str:
         return self._p("gold", GOLD_TABLE, self.feed)
 
+    @property
+    def compacted(self) -> str:
+        return self._p("gold", GOLD_TABLE, "compacted", self.feed)
+
     @property
     def schema_file(self) -> str:
         return self._p("_schemas", self.feed)
@@ -197,7 +209,7 @@ def read_po_header(spark: SparkSession, root: str,
     or unfinished batches are never visible. A feed with no gold yet adds no
     rows.
     """
-    parts = [p for p in (_committed(spark, FeedLayout(root, f).gold) for f in feeds) if p is not None]
+    parts = [p for f in feeds for p in _gold_scans(spark, FeedLayout(root, f))]
     if not parts:
         return spark.createDataFrame([], po.canonical_schema())
     out = parts[0]
@@ -216,11 +228,51 @@ def _committed(spark: SparkSession, path: str) -> DataFrame | None:
         raise
 
 
+def _files(scan: DataFrame) -> list[str]:
+    return [unquote(f) for f in scan.inputFiles()]
+
+
+def _compaction(spark: SparkSession, layout: FeedLayout) -> dict:
+    """The folder of a feed's compacted rows, and the gold files that it replaces."""
+    text = read_text_file(spark, f"{layout.compacted}/current")
+    return json.loads(text) if text else {"rows": None, "replaced": []}
+
+
+def _gold_scans(spark: SparkSession, layout: FeedLayout) -> list[DataFrame]:
+    """Direct scans that make up a feed's gold: compacted files, and those added since."""
+    committed, state = _committed(spark, layout.gold), _compaction(spark, layout)
+    if committed is None or state["rows"] is None:
+        return [] if committed is None else [committed]
+    # File names only, as many as Spark's own listing of the table holds.
+    added = sorted({*_files(committed)} - {*state["replaced"]})
+    newer = [spark.read.option("basePath", layout.gold).parquet(*added)] if added else []
+    return [s.select(*po.CANONICAL_NAMES) for s in (spark.read.parquet(state["rows"]), *newer)]
+
+
+def compact_gold(spark: SparkSession, root: str, feeds: tuple[str, ...] = ("ubs", "wbs")) -> None:
+    """Rewrite each feed's gold rows into few files of Spark's advised partition size.
+
+    Readers change over when the record of replaced files is replaced, in one
+    step; a compaction that fails before leaves the table as it was. The old files
+    stay for readers of older manifests. Publish the manifest again afterwards.
+    """
+    for layout in (FeedLayout(root, feed) for feed in feeds):
+        scans, replaced = _gold_scans(spark, layout), _compaction(spark, layout)
+        if not scans:
+            continue
+        folder = f"{layout.compacted}/rows-{uuid.uuid4().hex}"
+        rows = scans[0] if len(scans) == 1 else scans[0].unionByName(scans[1])
+        rows.hint("rebalance").write.parquet(folder)
+        read = scans if replaced["rows"] is None else scans[1:]
+        state = {"rows": folder, "replaced": replaced["replaced"] + [f for s in read for f in _files(s)]}
+        write_single_file(spark.createDataFrame([(json.dumps(state),)], "value string"), layout.compacted, "current")
+
+
 def publish_manifest(spark: SparkSession, root: str,
                      feeds: tuple[str, ...] = ("ubs", "wbs")) -> str:
     """Write the list of committed gold data files of every feed, replacing
     the previous list; returns the manifest location."""
-    scans = [p for p in (_committed(spark, FeedLayout(root, f).gold) for f in feeds) if p is not None]
+    scans = [p for f in feeds for p in _gold_scans(spark, FeedLayout(root, f))]
     location = manifest_location(root)
     write_manifest(scans, location)
     return location
