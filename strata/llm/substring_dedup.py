@@ -9,6 +9,10 @@ stretch, the unit that is moved around, and most stretches are settled cheaply:
 * a stretch that occurs as a whole in two places is repeated as a whole, however
   many thousand copies there are.
 
+Where one anchor has more text around it than an index should hold, each of its
+windows becomes a stretch of its own with the whole window as anchor, so that a
+phrase that stands everywhere is dealt out by what surrounds it.
+
 What is left are stretches that agree in part, at the edges of shared passages.
 Their words are fetched and dealt into shards by anchor. For each shard the task
 builds a compressed FM-index and streams the shard's stretches through it; a
@@ -26,13 +30,13 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from strata.llm.flat import SpanHasher, Texts, blocks, owners, per_text
+from strata.llm.flat import Lookup, SpanHasher, Texts, blocks, mix, owners, per_text
 from strata.llm.fm_index import FmIndex
 from strata.session import ensure_checkpoint_dir
 
 WINDOW = 35
 ANCHOR = 12  # words of the short sequence that decides where a window is compared
-# Text that one index holds, unless a single anchor has more.
+# Text that one index holds, unless a single window has more.
 SHARD_BYTES = 1 << 21
 DOCUMENT = ["doc_id", "text_hash"]
 _PLACE_BITS = np.uint64(26)
@@ -51,38 +55,73 @@ def _anchors(grams: np.ndarray, reach: int) -> np.ndarray:
     return (start + ((lowest - start) & ((np.uint64(1) << _PLACE_BITS) - np.uint64(1)))).astype(np.int64)
 
 
-def _stretches(texts: Texts, window: int) -> dict[str, np.ndarray]:
-    """Runs of windows with one anchor: text number, anchor, content, first word, windows."""
+def _stretches(texts: Texts, window: int, crowded: Lookup | None = None) -> dict[str, np.ndarray]:
+    """Runs of windows with one anchor: text number, anchor, content, first word, windows, bytes.
+
+    With `crowded`, only the windows of those anchors, each as a run with an anchor of its own.
+    """
     starts, ends, bounds = texts.words()
     hashes, owner = SpanHasher(texts.data)(starts, ends), owners(bounds)
     if len(hashes) < window:
-        return dict.fromkeys(("row", "anchor", "content", "start", "size"), np.empty(0, np.int64))
+        return dict.fromkeys(("row", "anchor", "content", "start", "size", "bytes"), np.empty(0, np.int64))
     spans, at = SpanHasher(hashes), np.arange(len(hashes) - ANCHOR + 1)
     grams = spans(at, at + ANCHOR)
     anchor = _anchors(grams, window - ANCHOR + 1)
     at = np.flatnonzero(owner[:len(anchor)] == owner[window - 1:])
-    first = np.flatnonzero((np.diff(anchor[at], prepend=-1) != 0) | (np.diff(at, prepend=-2) != 1))
-    size, begin = np.diff(np.append(first, len(at))), at[first]
-    return {"row": owner[begin], "anchor": grams[anchor[begin]].view(np.int64),
-            "content": spans(begin, begin + size + window - 1).view(np.int64),
-            "start": begin - bounds[owner[begin]], "size": size}
-
-
-def _find_stretches(docs: DataFrame, window: int) -> DataFrame:
-    """All stretches of `docs` (doc_id, text_hash, __text)."""
+    if crowded is None:
+        first = np.flatnonzero((np.diff(anchor[at], prepend=-1) != 0) | (np.diff(at, prepend=-2) != 1))
+        size, begin = np.diff(np.append(first, len(at))), at[first]
+    else:
+        begin = at[crowded.find(grams[anchor[at]])[0]]
+        size = np.ones(len(begin), np.int64)
+    until = begin + size + window - 1
+    key, content = grams[anchor[begin]], spans(begin, until)
+    return {"row": owner[begin], "anchor": (key if crowded is None else mix(key ^ content)).view(np.int64),
+            "content": content.view(np.int64), "start": begin - bounds[owner[begin]], "size": size,
+            "bytes": ends[until - 1] - starts[begin]}
+
+
+def _find_stretches(docs: DataFrame, window: int, crowded: np.ndarray | None = None) -> DataFrame:
+    """The stretches of `docs` (doc_id, text_hash, __text) whose anchor occurs more than once, stored."""
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        anchors = None if crowded is None else Lookup(crowded)
         for batch in batches:
             for first, _, part in blocks(batch.column(2)):
-                found = _stretches(part, window)
+                found = _stretches(part, window, anchors)
                 rows = pa.array(found.pop("row") + first)
                 yield pa.RecordBatch.from_arrays([*(batch.column(i).take(rows) for i in (0, 1)), *map(pa.array, found.values())],
                                                  names=[*DOCUMENT, *found])
 
     schema = docs.select(*DOCUMENT).schema
-    for name in ("anchor", "content", "start", "size"):
+    for name in ("anchor", "content", "start", "size", "bytes"):
         schema = schema.add(name, "long")
-    return docs.mapInArrow(cut, schema)
+    stretches = docs.mapInArrow(cut, schema)
+    # Stored, so that the join shuffles it anew: Spark splits the stretches of a hot
+    # anchor between tasks only where both sides come straight from a shuffle.
+    shared = stretches.groupBy("anchor").agg(F.count("*").alias("n")).filter("n > 1").select("anchor").checkpoint()
+    return stretches.join(shared, "anchor", "left_semi").checkpoint()
+
+
+def _contents(stretches: DataFrame) -> DataFrame:
+    """Each distinct stretch with its number of copies and the place of one, stored."""
+    return stretches.groupBy("anchor", "content").agg(
+        F.count("*").alias("copies"), F.max("size").alias("size"), F.max("bytes").alias("bytes"),
+        F.min(F.struct(*DOCUMENT, "start")).alias("place")).checkpoint()
+
+
+def _comparable_stretches(docs: DataFrame, window: int) -> tuple[DataFrame, DataFrame]:
+    """Stretches and their distinct contents, with at most SHARD_BYTES of these, or one, to an anchor."""
+    stretches = _find_stretches(docs, window)
+    contents = _contents(stretches)
+    crowded = contents.groupBy("anchor").agg(F.sum("bytes").alias("bytes"), F.count("*").alias("n")).filter(
+        (F.col("bytes") > SHARD_BYTES) & (F.col("n") > 1)).select("anchor").checkpoint()
+    anchors = np.array([r.anchor for r in crowded.collect()], np.int64).view(np.uint64)
+    if not len(anchors):
+        return stretches, contents
+    single = _find_stretches(docs, window, anchors)
+    return tuple(found.join(F.broadcast(crowded), "anchor", "left_anti").unionByName(finer)
+                 for found, finer in ((stretches, single), (contents, _contents(single))))
 
 
 def _fetch_words(docs: DataFrame, wanted: DataFrame, window: int) -> DataFrame:
@@ -164,13 +203,7 @@ def remove_repeated_passages(docs: DataFrame, window: int = WINDOW, text: str =
     ensure_checkpoint_dir(docs.sparkSession)
     content = F.coalesce(F.col(f"`{text}`").cast("string"), F.lit(""))
     docs = docs.select(F.col(f"`{doc_id}`").alias("doc_id"), F.xxhash64(content).alias("text_hash"), content.alias("__text"))
-    stretches = _find_stretches(docs, window)
-    # Stored, so that the join shuffles it anew: Spark splits the stretches of a hot
-    # anchor between tasks only where both sides come straight from a shuffle.
-    shared = stretches.groupBy("anchor").agg(F.count("*").alias("n")).filter("n > 1").select("anchor").checkpoint()
-    stretches = stretches.join(shared, "anchor", "left_semi").checkpoint()
-    contents = stretches.groupBy("anchor", "content").agg(
-        F.count("*").alias("copies"), F.max("size").alias("size"), F.min(F.struct(*DOCUMENT, "start")).alias("place")).checkpoint()
+    stretches, contents = _comparable_stretches(docs, window)
     open_anchors = contents.groupBy("anchor").agg(F.count("*").alias("n"), F.min("copies").alias("least")).filter("n > 1 and least = 1")
     words = _fetch_words(docs, contents.join(open_anchors, "anchor", "left_semi"), window)
 

@@ -95,6 +95,20 @@ def test_repeated_passages_match_brute_force(documents, monkeypatch, window, sha
         assert row.text == " ".join(w for i, w in enumerate(words) if i not in gone)
 
 
+def test_phrase_in_every_text_is_dealt_out_by_its_surroundings(documents, monkeypatch):
+    monkeypatch.setattr(substring_dedup, "SHARD_BYTES", 5000)
+    phrase = " ".join(f"p{i}" for i in range(20))
+    # Made-up texts: all hold the phrase between words of their own, two agree around it.
+    texts = [" ".join([*(f"a{n}x{i}" for i in range(30)), phrase, *(f"b{n}x{i}" for i in range(30))]) for n in range(200)]
+    texts.append("other start " + texts[7].split(" ", 15)[15])
+    docs = documents(enumerate(texts)).selectExpr("doc_id", "xxhash64(text) text_hash", "text __text")
+    stretches, contents = substring_dedup._comparable_stretches(docs, 35)
+    held = contents.groupBy("anchor").agg({"bytes": "sum", "*": "count"}).collect()
+    assert held and all(r["sum(bytes)"] <= 5000 or r["count(1)"] == 1 for r in held)
+    removed = {r.doc_id: r.n_removed for r in substring_dedup.remove_repeated_passages(documents(enumerate(texts))).collect()}
+    assert removed == dict.fromkeys(range(200), 0) | {7: 65, 200: 65}
+
+
 def test_index_finds_repeated_patterns():
     rng = np.random.default_rng(0)
     symbols = rng.integers(0, 4, 3000)
