@@ -7,7 +7,8 @@ their order, and line breaks inside quoted fields stay in the field. Values are
 read as text first; ``with_types`` then casts them and keeps what does not fit in
 a rescued-data column, so nothing that landed is lost.
 
-Files are parsed whole, one at a time per task, and must fit into its memory.
+One task reads a file from start to end, a batch of records at a time, so files may
+be larger than its memory.
 """
 
 from __future__ import annotations
@@ -17,6 +18,8 @@ import io
 import json
 from collections.abc import Iterator
 from dataclasses import dataclass, field
+from itertools import groupby
+from urllib.parse import unquote
 
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -30,7 +33,8 @@ from pyspark.sql.types import (ByteType, DataType, IntegerType, LongType, ShortT
 from strata.sources.files import MAX_FILE_AGE, file_stream, read_text_file, write_text_file
 
 RESCUED_COLUMN = "_rescued_data"
-WHOLE_FILES = "path string, modificationTime timestamp, length bigint, content binary"
+# A record with more than one value does not fit this schema, so Spark keeps its text as it stands in the file.
+_RECORDS = "value string, record string"
 _NEW_COLUMNS = "columns not in the stored schema: "
 
 
@@ -101,33 +105,63 @@ def header_names(spark: SparkSession, path: str, dialect: CsvDialect = DEFAULT_D
     """Every column name of any file at ``path``; the first header's order comes first."""
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for content in batch.column(0):
-                yield pa.RecordBatch.from_arrays([pa.array([json.dumps(_header(content.as_py(), dialect))])], names=["names"])
+        for header, records in _by_file(batches, dialect):
+            if records is None:
+                yield pa.RecordBatch.from_arrays([pa.array([json.dumps(_header(header[1], dialect))])], names=["names"])
 
-    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(path).select("content")
-    headers = files.mapInArrow(read, "names string").distinct().orderBy("names").collect()
+    records = _records(spark.read.format("csv"), dialect).load(path)
+    headers = _with_path(records).mapInArrow(read, "names string").distinct().orderBy("names").collect()
     first = header_schema(spark, path, dialect).names
     return list(dict.fromkeys([*first, *(n for h in headers for n in json.loads(h.names))]))
 
 
-def _header(content: bytes, dialect: CsvDialect) -> list[str]:
-    lines = io.TextIOWrapper(io.BytesIO(content), dialect.encoding, newline="")
-    return next(csv.reader(lines, delimiter=dialect.sep, quotechar=dialect.quote), [])
+def _records(reader, dialect: CsvDialect):
+    """Let `reader` cut files into records only. Given the line end, it keeps line breaks inside fields."""
+    return reader.schema(_RECORDS).options(**dialect.options() | {
+        "header": "false", "multiLine": "true", "lineSep": "\n", "mode": "PERMISSIVE", "columnNameOfCorruptRecord": "record"})
 
 
-def _parse(content: bytes, dialect: CsvDialect) -> pa.Table:
-    names = _header(content, dialect)
+def _with_path(records: DataFrame) -> DataFrame:
+    return records.select(F.col("_metadata.file_path").alias("path"), "value", "record")
+
+
+def _by_file(batches: Iterator[pa.RecordBatch],
+             dialect: CsvDialect) -> Iterator[tuple[tuple[str, str], list[str] | None]]:
+    """(path, header line) of each file with None, then with its further records, batch by batch."""
+    header = (None, "")
+    for batch in batches:
+        rows = zip(*(column.to_pylist() for column in batch.columns))
+        for path, group in groupby(rows, key=lambda row: row[0]):
+            records = [_quoted(value or "", dialect.quote) if record is None else record
+                       for _, value, record in group if value != "\r" or record is not None]  # no blank lines
+            if records and path != header[0]:
+                header = (path, records.pop(0))
+                yield header, None
+            if records:
+                yield header, records
+
+
+def _quoted(value: str, quote: str) -> str:
+    """The text of a record with a single value; a return at its end belongs to the line end."""
+    return quote + value.removesuffix("\r").replace(quote, 2 * quote) + quote
+
+
+def _header(line: str, dialect: CsvDialect) -> list[str]:
+    return next(csv.reader(io.StringIO(line, newline=""), delimiter=dialect.sep, quotechar=dialect.quote), [])
+
+
+def _parse(header: str, records: list[str], dialect: CsvDialect) -> pa.Table:
+    content = "\n".join([header, *records, ""]).encode()
     return arrow_csv.read_csv(
-        pa.BufferReader(content), arrow_csv.ReadOptions(encoding=dialect.encoding, block_size=max(len(content), 1)),
+        pa.BufferReader(content), arrow_csv.ReadOptions(block_size=len(content)),
         arrow_csv.ParseOptions(delimiter=dialect.sep, quote_char=dialect.quote, newlines_in_values=True),
-        arrow_csv.ConvertOptions(column_types=dict.fromkeys(names, pa.string()), null_values=[dialect.null_value],
-                                 strings_can_be_null=True))
+        arrow_csv.ConvertOptions(column_types=dict.fromkeys(_header(header, dialect), pa.string()),
+                                 null_values=[dialect.null_value], strings_can_be_null=True))
 
 
-def parse_files(files: DataFrame, columns: list[str], dialect: CsvDialect = DEFAULT_DIALECT,
+def parse_files(records: DataFrame, columns: list[str], dialect: CsvDialect = DEFAULT_DIALECT,
                 grow: bool = False) -> DataFrame:
-    """Rows of whole CSV files (``path``, ``content``) as text columns, bound by name.
+    """Rows of CSV files, cut into records, as text columns bound by name.
 
     A column that a file lacks is NULL. Values of columns outside ``columns`` go
     to ``_rescued_data`` as a JSON object; with ``grow`` they fail the read
@@ -137,24 +171,21 @@ def parse_files(files: DataFrame, columns: list[str], dialect: CsvDialect = DEFA
     schema = all_text(StructType([StructField(c, StringType()) for c in (*columns, RESCUED_COLUMN, "_source_file")]))
 
     def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for path, content in zip(batch.column(0), batch.column(1)):
-                if not len(content.as_buffer()):
-                    continue
-                table = _parse(content.as_py(), dialect)
-                extra = [c for c in table.column_names if c not in columns]
-                if extra and grow:
-                    raise ValueError(f"{_NEW_COLUMNS}{json.dumps(extra)}")
-                rescued = [json.dumps({k: v for k, v in row.items() if v is not None}, ensure_ascii=False)
-                           for row in table.select(extra).to_pylist()] if extra else None
-                nothing = pa.nulls(len(table), pa.string())
-                parts = [table[c] if c in table.column_names else nothing for c in columns]
-                name = pa.array([path.as_py().rsplit("/", 1)[-1]] * len(table), pa.string())
-                lost = nothing if rescued is None else pc.replace_with_mask(
-                    pa.array(rescued, pa.string()), pa.array([r == "{}" for r in rescued]), pa.scalar(None, pa.string()))
-                yield from pa.table([*parts, lost, name], names=schema.names).to_batches()
-
-    return files.select("path", "content").mapInArrow(parse, schema)
+        for (path, header), records in _by_file(batches, dialect):
+            table = _parse(header, records or [], dialect)
+            extra = [c for c in table.column_names if c not in columns]
+            if extra and grow:
+                raise ValueError(f"{_NEW_COLUMNS}{json.dumps(extra)}")
+            rescued = [json.dumps({k: v for k, v in row.items() if v is not None}, ensure_ascii=False)
+                       for row in table.select(extra).to_pylist()] if extra else None
+            nothing = pa.nulls(len(table), pa.string())
+            parts = [table[c] if c in table.column_names else nothing for c in columns]
+            name = pa.array([unquote(path.rsplit("/", 1)[-1])] * len(table), pa.string())
+            lost = nothing if rescued is None else pc.replace_with_mask(
+                pa.array(rescued, pa.string()), pa.array([r == "{}" for r in rescued], pa.bool_()), pa.scalar(None, pa.string()))
+            yield from pa.table([*parts, lost, name], names=schema.names).to_batches()
+
+    return _with_path(records).mapInArrow(parse, schema)
 
 
 def with_types(df: DataFrame, schema: StructType) -> DataFrame:
@@ -186,8 +217,8 @@ def read_csv(spark: SparkSession, path: str, *, infer: bool = True,
     if schema is None:
         schema = infer_schema(spark, path, dialect, hints) if infer else all_text(StructType(
             [StructField(n, StringType()) for n in header_names(spark, path, dialect)]))
-    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(path)
-    return with_types(parse_files(files, schema.names, dialect), schema)
+    records = _records(spark.read.format("csv"), dialect).load(path)
+    return with_types(parse_files(records, schema.names, dialect), schema)
 
 
 def stored_schema(spark: SparkSession, path: str, schema_file: str,
@@ -228,5 +259,5 @@ def stream_csv(spark: SparkSession, path: str, schema: StructType, *,
     See ``parse_files`` for columns that ``schema`` lacks. With ``archive``,
     finished files move to that folder, which keeps the landing zone small.
     """
-    reader = file_stream(spark.readStream.format("binaryFile").schema(WHOLE_FILES), max_files_per_trigger, max_file_age, archive)
+    reader = file_stream(_records(spark.readStream.format("csv"), dialect), max_files_per_trigger, max_file_age, archive)
     return parse_files(reader.load(path), schema.names, dialect, grow)

@@ -77,3 +77,33 @@ def test_columns_bind_by_name_and_line_breaks_stay(spark, scratch):
     write_csv(land, "b.csv", ["code", "id", "extra"], [("z", "3", "e")])
     rows = {r["id"]: (r["code"], r["extra"]) for r in read_csv(spark, land, infer=False).collect()}
     assert rows == {"1": ("x", None), "2": ("two\r\nlines", None), "3": ("z", "e")}
+
+
+def test_files_above_the_limit_of_whole_files_are_read(spark, scratch):
+    land = f"{scratch}/land"
+    rows = [(str(i), f"{i}\r\n" * (i % 50), "a,\"b\"\r" if i % 3 else None) for i in range(30_000)]
+    write_csv(land, "large file 100%.csv", ["id", "code", "last"], rows)
+    write_csv(land, "one.csv", ["id"], [("x",), ('"y"',)])
+    schema = all_text(StructType.fromDDL("id string, code string, last string"))
+    limit = "spark.sql.sources.binaryFile.maxLength"
+    spark.conf.set(limit, 1 << 20)
+    try:
+        batch = read_csv(spark, land, schema=schema).drop("_rescued_data").collect()
+        stream = run_to_memory(stream_csv(spark, land, schema), "large_case").collect()
+    finally:
+        spark.conf.unset(limit)
+    wanted = {*rows, ("x", None, None), ('"y"', None, None)}
+    assert len(batch) == len(stream) == len(wanted)
+    assert set(map(tuple, batch)) == {tuple(r)[:3] for r in stream} == wanted
+    assert {r["_source_file"] for r in stream} == {"large file 100%.csv", "one.csv"}
+
+
+def test_windows_line_ends_and_blank_lines(spark, scratch):
+    land = f"{scratch}/land"
+    write_csv(land, "a.csv", ["id", "code"], [])
+    with open(f"{land}/b.csv", "wb") as fh:
+        fh.write(b'id,code\r\n1,"x\r\ny\r"\r\n\r\n2,\r\n\\N,z\r\n')
+    with open(f"{land}/c.csv", "wb") as fh:
+        fh.write(b'id\r\n3\r\n')
+    rows = read_csv(spark, land, schema=all_text(StructType.fromDDL("id string, code string"))).collect()
+    assert {r["id"]: r["code"] for r in rows} == {"1": "x\r\ny\r", "2": "", None: "z", "3": None}
