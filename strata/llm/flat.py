@@ -125,6 +125,11 @@ class Texts:
 
 def blocks(column: pa.Array, lower: bool = False) -> Iterator[tuple[int, int, Texts]]:
     """Cut a column into runs of rows: about BLOCK_BYTES (or one longer text), BLOCK_ROWS at most."""
+    for a, b, rows in _rows_by_size(column):
+        yield a, b, Texts(rows, lower)
+
+
+def _rows_by_size(column: pa.Array) -> Iterator[tuple[int, int, pa.Array]]:
     if isinstance(column, pa.ChunkedArray):
         column = column.combine_chunks()
     sizes = pc.fill_null(pc.binary_length(column), 0).to_numpy(zero_copy_only=False)
@@ -132,7 +137,41 @@ def blocks(column: pa.Array, lower: bool = False) -> Iterator[tuple[int, int, Te
     cuts = sorted({*range(0, len(column), BLOCK_ROWS), *(np.flatnonzero(np.diff(block)) + 1).tolist(), len(column)})
     for a, b in zip(cuts, cuts[1:]):
         if b > a:
-            yield a, b, Texts(column.slice(a, b - a), lower)
+            yield a, b, column.slice(a, b - a)
+
+
+def pieces(column: pa.Array, kind: np.ndarray = NOT_SPACE, lower: bool = False,
+           after: int = 0) -> Iterator[tuple[int, Texts, int]]:
+    """Like `blocks`, but a text beyond BLOCK_BYTES comes in pieces, cut behind a word.
+
+    Yields the first row, the texts, and how many of their bytes are new. Beyond
+    those stand the next `after` words, so that whatever begins in the new part and
+    is that much longer is whole.
+    """
+    for first, _, rows in _rows_by_size(column):
+        if len(rows) > 1 or (rows.nbytes or 0) <= 2 * BLOCK_BYTES:
+            texts = Texts(rows, lower)
+            yield first, texts, len(texts.data)
+            continue
+        data = np.frombuffer(rows.cast(pa.large_binary())[0].as_buffer(), np.uint8)
+        start = 0
+        while start < len(data):
+            end = _word_end(data, kind, start + BLOCK_BYTES, 1)
+            part = data[start:_word_end(data, kind, end, after) if after else end]
+            yield first, Texts(pa.array([part.tobytes()], pa.large_binary()).cast(pa.large_string()), lower), end - start
+            start = end
+
+
+def _word_end(data: np.ndarray, kind: np.ndarray, start: int, number: int) -> int:
+    """Where the `number`-th word that ends behind `start` does, or the end of the data."""
+    size = 1 << 16
+    while start + size // 2 < len(data):
+        inside = kind[data[start:start + size]]
+        ends = np.flatnonzero(inside[:-1] & ~inside[1:])
+        if len(ends) >= number:
+            return start + int(ends[number - 1]) + 1
+        size *= 2
+    return len(data)
 
 
 def per_text(counts_at: np.ndarray, bounds: np.ndarray) -> np.ndarray:
