@@ -30,9 +30,11 @@ IS_BREAK = np.isin(np.arange(256), list(BREAKS))
 IN_WORD = ~(IS_BREAK | np.isin(np.arange(256), list(b" \t")))
 
 # Phrase occurrences (about one for each byte of text) that one summary is made for.
-PART_OCCURRENCES = 1 << 25
-# Phrases that a task gathers before it passes them on, equal ones as one.
+PART_OCCURRENCES = 1 << 23
+# Phrases that a task gathers before it passes them on, equal ones as one, and
+# counters that it adds to a summary at once.
 GATHERED = 1 << 22
+ADDED = 1 << 20
 TABLE_BITS = 1 << 27
 
 
@@ -165,7 +167,7 @@ def _frequent_table(texts: DataFrame, longest: int, min_count: int) -> tuple[np.
                 waiting += [(once, np.ones(len(once), np.int64)),
                             (np.frombuffer(keys, np.uint32), np.frombuffer(counts, np.uint32).astype(np.int64))]
                 size += len(once) + len(keys) // 4
-                if size > GATHERED:
+                if size > ADDED:
                     settle()
                     size = 0
         if part is not None:
