@@ -2,10 +2,10 @@
 
 All shingles have one global order, that of their hashes, which is cut into
 fragments. Two sets that are similar enough differ in so few shingles that, with
-one fragment more than those, they agree in one fragment as a whole. Sets are
-therefore filed under each of their fragments, and only sets in one file are
-compared. How many shingles they have in common is counted fragment by fragment,
-in tasks of their own, and summed up for each pair.
+more fragments than those, they agree in some fragments as a whole. Sets are
+therefore filed under each of their fragments, and only sets that share as many
+files as similar ones must are compared. How many shingles they have in common is
+counted fragment by fragment, in tasks of their own, and summed up for each pair.
 
 Equal sets are one class throughout. Within a file, the set that is most like all
 others is compared with each of them first, which joins a family of copies with as
@@ -22,7 +22,7 @@ from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, LongType
 
@@ -32,6 +32,8 @@ from strata.session import ensure_checkpoint_dir
 
 # Sizes of the sets that are filed alike grow by this factor.
 LEVEL_GROWTH = 1.3
+# Fragments beyond those that may differ: similar sets agree in at least that many, by share of the former.
+AGREEING = 0.25
 # Fragments that overlaps are counted in.
 COUNTED_FRAGMENTS = 8
 # A bitmap of candidate sets, of fixed size, spares tasks the shingles of all others.
@@ -56,18 +58,20 @@ def _shingle_sets(column: pa.Array, shingle: int) -> Iterator[tuple[int, np.ndar
 
 @cache
 def _level(number: int, percent: int) -> tuple[int, int, int]:
-    """The smallest set of a level, its number of fragments, and how many of them may be empty."""
+    """The smallest set of a level, its number of fragments, and how many of them are to spare."""
     smallest = 1
     for _ in range(number):
         smallest = max(smallest + 1, math.ceil(smallest * LEVEL_GROWTH))
     largest = max(smallest + 1, math.ceil(smallest * LEVEL_GROWTH)) - 1
     differing = (100 - percent) * 2 * largest // (100 + percent)
+    agreeing = 1 + int(AGREEING * differing)
     # Fragments that are empty in both sets don't tell anything. Some are to spare,
-    # so that few sets have more empty ones than that.
+    # so that few sets have more empty ones than that; these file them too.
     spare = 0
     while True:
-        count, empty = differing + 1 + spare, spare + 1
-        if empty >= count or math.log(math.comb(count, empty)) + smallest * math.log1p(-empty / count) < math.log(1e-4):
+        count, empty = differing + agreeing + spare, spare + 1
+        choices = math.lgamma(count + 1) - math.lgamma(empty + 1) - math.lgamma(max(count - empty, 0) + 1)
+        if empty >= count or choices + smallest * math.log1p(-empty / count) < math.log(1e-4):
             return smallest, count, spare
         spare += 1
 
@@ -98,15 +102,16 @@ def _files(hashes: np.ndarray, spans: SpanHasher, percent: int) -> np.ndarray:
 
 
 def _filed_sets(docs: DataFrame, shingle: int, percent: int) -> DataFrame:
-    """`doc_id`, `set` (a hash of the shingles; NULL without any), `n_shingles` and `files`.
+    """`doc_id`, `set` (a hash of the shingles; NULL without any), `n_shingles`, `files` and `telling`.
 
-    A task files equal sets once, so `files` is NULL for further copies.
+    `telling` is the number of fragments in which two sets either agree, sharing a
+    file, or differ. A task files equal sets once: `files` is NULL for further copies.
     """
 
     def file(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         filed = set()
         for batch in batches:
-            names, sizes, files = [], [], []
+            names, sizes, files, telling = [], [], [], []
             for _, hashes in _shingle_sets(batch.column(1), shingle):
                 spans = SpanHasher(hashes)
                 name = int(spans(np.zeros(1, int), np.array([len(hashes)])).view(np.int64)[0]) if len(hashes) else None
@@ -114,10 +119,14 @@ def _filed_sets(docs: DataFrame, shingle: int, percent: int) -> DataFrame:
                 sizes.append(len(hashes))
                 files.append(None if name in filed or name is None else _files(hashes, spans, percent).view(np.int64))
                 filed.add(name)
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(names, pa.int64()), pa.array(sizes, pa.int64()),
-                                              pa.array(files, pa.list_(pa.int64()))], names=schema.names)
-
-    schema = docs.select("doc_id").schema.add("set", "long").add("n_shingles", "long").add("files", ArrayType(LongType()))
+                _, count, spare = _level(next(_levels(len(hashes), percent)), percent)
+                telling.append(count - spare)
+            yield pa.RecordBatch.from_arrays(
+                [batch.column(0), pa.array(names, pa.int64()), pa.array(sizes, pa.int64()),
+                 pa.array(files, pa.list_(pa.int64())), pa.array(telling, pa.int64())], names=schema.names)
+
+    schema = docs.select("doc_id").schema.add("set", "long").add("n_shingles", "long")
+    schema = schema.add("files", ArrayType(LongType())).add("telling", "long")
     return docs.mapInArrow(file, schema)
 
 
@@ -149,18 +158,25 @@ def _set_fragments(docs: DataFrame, shingle: int, wanted: DataFrame) -> DataFram
     return docs.select("text").mapInArrow(cut, "set long, fragment long, hashes array<long>").dropDuplicates(["set", "fragment"])
 
 
-def _similar(pairs: DataFrame, fragments: DataFrame, percent: int) -> DataFrame:
-    """The `pairs` (a, n_a, b, n_b) of sets that are similar: overlaps counted by fragment, then summed."""
-    side = lambda name: fragments.select(F.col("set").alias(name), "fragment", F.col("hashes").alias(f"hashes_{name}"))
-    partial = pairs.join(side("a"), "a").join(side("b"), ["b", "fragment"]).select(
-        "a", "b", "n_a", "n_b", F.size(F.array_intersect("hashes_a", "hashes_b")).alias("common"))
-    common = F.sum("common")
-    return partial.groupBy("a", "b", "n_a", "n_b").agg(common.alias("common")).filter(
-        100 * F.col("common") >= percent * (F.col("n_a") + F.col("n_b") - F.col("common"))).select("a", "b")
+def _may_be_similar(pairs: DataFrame, percent: int) -> DataFrame:
+    """The `pairs` of `members` (a, b) whose sizes and number of common `files` allow it."""
+    small, large = F.least("a.n", "b.n"), F.greatest("a.n", "b.n")
+    differing = F.floor((100 - percent) * (small + large) / (100 + percent))
+    telling = F.when(F.col("a.n") > F.col("b.n"), F.col("a.telling")).otherwise(F.col("b.telling"))
+    return pairs.filter((100 * small >= percent * large) & (F.col("files") >= telling - differing)).select("a", "b")
 
 
-def _near_in_size(a: Column, b: Column, percent: int) -> Column:
-    return 100 * F.least(a, b) >= percent * F.greatest(a, b)
+def _similar(docs: DataFrame, pairs: DataFrame, shingle: int, percent: int) -> DataFrame:
+    """The `pairs` (a, b) of sets that are similar: overlaps counted by fragment, then summed."""
+    pairs = pairs.select(*(F.col(f"{x}.{y}").alias(f"{y}_{x}") for x in "ab" for y in ("set", "n"))).checkpoint()
+    wanted = pairs.select(F.explode(F.array("set_a", "set_b")).alias("set")).distinct()
+    fragments = _set_fragments(docs, shingle, wanted).checkpoint()
+    side = lambda name: fragments.select(F.col("set").alias(f"set_{name}"), "fragment", F.col("hashes").alias(f"hashes_{name}"))
+    partial = pairs.join(side("a"), "set_a").join(side("b"), ["set_b", "fragment"]).select(
+        *pairs.columns, F.size(F.array_intersect("hashes_a", "hashes_b")).alias("common"))
+    summed = partial.groupBy(*pairs.columns).agg(F.sum("common").alias("common"))
+    return summed.filter(100 * F.col("common") >= percent * (F.col("n_a") + F.col("n_b") - F.col("common"))).select(
+        F.col("set_a").alias("a"), F.col("set_b").alias("b"))
 
 
 def similar_documents(docs: DataFrame, shingle: int = 5, percent: int = 80, text: str = "text",
@@ -177,30 +193,31 @@ def similar_documents(docs: DataFrame, shingle: int = 5, percent: int = 80, text
     ensure_checkpoint_dir(docs.sparkSession)
     docs = docs.select(F.col(f"`{doc_id}`").alias("doc_id"), F.col(f"`{text}`").cast("string").alias("text"))
     sets = _filed_sets(docs, shingle, percent).checkpoint()
-    filed = sets.select(F.explode("files").alias("file"), "set", F.col("n_shingles").alias("n"))
-    dealt = filed.repartition("file")
-    shared = dealt.groupBy("file").agg(F.min("set").alias("low"), F.max("set").alias("high"), F.count("*").alias("members")).filter("low <> high")
-    members = dealt.join(shared.select("file", "members"), "file").distinct().checkpoint()
+    # One shuffle and one sort find the files of several sets and their members.
+    in_file = Window.partitionBy("file")
+    filed = sets.select(F.explode("files").alias("file"), "set").withColumns(
+        {"low": F.min("set").over(in_file), "high": F.max("set").over(in_file), "members": F.count("*").over(in_file)})
+    measures = sets.filter("files IS NOT NULL").select("set", F.struct("set", F.col("n_shingles").alias("n"), "telling").alias("member"))
+    members = filed.filter("low <> high").select("file", "set", "members").distinct().join(measures.distinct(), "set")
+    members = members.select("file", "member", "members").checkpoint()
 
     # A set that copies were made of shares more fragments with them than they do with each other.
-    likeness = members.groupBy("set", "n").agg(F.sum("members").alias("likeness"))
-    core = members.join(likeness, ["set", "n"]).groupBy("file").agg(F.max(F.struct("likeness", "set", "n")).alias("core"))
-    stars = members.join(core, "file").select(F.col("set").alias("a"), F.col("n").alias("n_a"), F.col("core.set").alias("b"), F.col("core.n").alias("n_b"))
-    stars = stars.filter(F.col("a") != F.col("b")).filter(_near_in_size(F.col("n_a"), F.col("n_b"), percent)).distinct()
-    fragments = _set_fragments(docs, shingle, members.select("set").distinct()).checkpoint()
-    joined = connected_components(_similar(stars, fragments, percent))
-
-    apart = members.join(joined, F.col("set") == F.col("node"), "left").select(
-        "file", "set", "n", F.coalesce("component", "set").alias("family"))
-    mixed = apart.groupBy("file").agg(F.min("family").alias("low"), F.max("family").alias("high")).filter("low <> high").select("file")
-    apart = apart.join(mixed, "file").checkpoint()
-    side = lambda name: apart.select("file", F.col("set").alias(name), F.col("n").alias(f"n_{name}"), F.col("family").alias(f"family_{name}"))
-    rest = side("a").join(side("b"), "file").filter("family_a < family_b").filter(
-        _near_in_size(F.col("n_a"), F.col("n_b"), percent)).select("a", "n_a", "b", "n_b").distinct()
-    links = _similar(rest, fragments, percent).union(joined)
-    families = connected_components(links)
-
-    rooted = sets.drop("files").join(families, F.col("set") == F.col("node"), "left").withColumn("root", F.coalesce("component", "set"))
+    likeness = members.groupBy("member").agg(F.sum("members").alias("likeness"))
+    core = members.join(likeness, "member").groupBy("file").agg(F.max(F.struct("likeness", "member")).alias("core"))
+    stars = members.join(core, "file").select(F.col("member").alias("a"), F.col("core.member").alias("b")).filter("a <> b").distinct()
+    side = lambda table, name: table.select("file", F.col("member").alias(name), *(["family"] if "family" in table.columns else []))
+    shared = stars.join(side(members, "a"), "a").join(side(members, "b"), ["b", "file"]).groupBy("a", "b").agg(F.count("*").alias("files"))
+    joined = connected_components(_similar(docs, _may_be_similar(shared, percent), shingle, percent))
+
+    families = members.join(joined, F.col("member.set") == F.col("node"), "left").select(
+        "file", "member", F.coalesce("component", "member.set").alias("family"))
+    mixed = families.groupBy("file").agg(F.min("family").alias("low"), F.max("family").alias("high")).filter("low <> high")
+    apart = families.join(mixed.select("file"), "file").checkpoint()
+    rest = side(apart, "a").withColumnRenamed("family", "family_a").join(side(apart, "b"), "file").filter("family_a < family")
+    shared = rest.groupBy("a", "b").agg(F.count("*").alias("files"))
+    families = connected_components(_similar(docs, _may_be_similar(shared, percent), shingle, percent).union(joined))
+
+    rooted = sets.select("doc_id", "set", "n_shingles").join(families, F.col("set") == F.col("node"), "left").withColumn("root", F.coalesce("component", "set"))
     lowest = rooted.filter("root IS NOT NULL").groupBy("root").agg(F.min("doc_id").alias("lowest"))
     return rooted.join(lowest, "root", "left").select(
         F.col("doc_id").alias(doc_id), "n_shingles", F.when(F.col("root").isNull(), F.col("doc_id")).otherwise(F.col("lowest")).alias("component_id"))
