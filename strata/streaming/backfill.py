@@ -5,20 +5,24 @@ is split once: orders with a vendor go to gold, the others to a table of waiting
 orders. ``backfill`` delivers them when the vendor master has grown.
 
 Gold is written in parts named after the batch or backfill that made them, so one
-repeated after a failure replaces its own part. ``feeds.read_po_header`` reads the
-result; a feed has to stay with one of the two ways of running from its start.
+repeated after a failure replaces its own part. A backfill first notes its name at
+the orders that it is about to deliver. If it is broken off, they keep that name
+whatever runs next, and the next backfill finishes it before it begins its own.
+``feeds.read_po_header`` reads the result; a feed has to stay with one of the two
+ways of running from its start.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strata.operators.joins import anti_lookup
-from strata.operators.sinks import Namespace, swap_table, table_version
+from strata.operators.sinks import Namespace, swap_table
 from strata.plans import purchase_orders as po
-from strata.sources.tables import snapshot, stream_path
-from strata.streaming.feeds import FeedLayout, run_bronze
+from strata.streaming.feeds import FeedLayout, run_bronze, stream_bronze
 from strata.streaming.runner import await_caught_up
 
 
@@ -45,14 +49,13 @@ def run_feed(spark: SparkSession, root: str, feed: str, vendors: DataFrame, ns:
     def split(batch: DataFrame, number: int) -> None:
         session, master = batch.sparkSession, vendors
         _deliver(batch, spec, master, layout, f"batch-{number}")
-        waiting = _without_vendor(batch, spec, master).select(*spec.columns, F.lit(number).cast("long").alias("batch"))
+        waiting = _without_vendor(batch, spec, master).select(*spec.columns, F.lit(number).cast("long").alias("batch"), F.lit(None).cast("string").alias("delivery"))
         if session.catalog.tableExists(ns.name(table)):
             earlier = session.table(ns.name(table)).where(F.col("batch") != number)
             waiting = earlier.unionByName(waiting)
         swap_table(waiting, ns, table, "Purchase orders whose vendor is not in the master yet.")
 
-    rows = stream_path(spark, layout.bronze, snapshot(spark, layout.bronze).schema,
-                       max_files_per_trigger=max_files_per_trigger)
+    rows = stream_bronze(spark, layout, max_files_per_trigger)
     await_caught_up(rows.writeStream.foreachBatch(split).option("checkpointLocation", layout.checkpoint("delivery"))
                     .trigger(availableNow=True).start())
     spark.catalog.refreshTable(ns.name(table))
@@ -60,9 +63,22 @@ def run_feed(spark: SparkSession, root: str, feed: str, vendors: DataFrame, ns:
 
 def backfill(spark: SparkSession, root: str, feed: str, vendors: DataFrame, ns: Namespace) -> None:
     """Deliver the waiting orders whose vendor is known by now; the others go on waiting."""
-    spec, name = po.FEEDS[feed], ns.name(waiting_table(feed))
-    waiting = spark.table(name)
-    # Named after the list of waiting orders it works on: repeated before that
-    # list changes, a backfill replaces what it delivered.
-    _deliver(waiting, spec, vendors, FeedLayout(root, feed), f"backfill-{table_version(spark, name)}")
-    swap_table(_without_vendor(waiting, spec, vendors), ns, waiting_table(feed))
+    spec, table = po.FEEDS[feed], waiting_table(feed)
+    _finish(spark, root, feed, vendors, ns)
+    waiting = spark.table(ns.name(table))
+    known = waiting.join(vendors.select("VendorId").distinct(), F.col(spec.vendor_key) == F.col("VendorId"), "left_semi")
+    named = known.withColumn("delivery", F.lit(uuid.uuid4().hex))
+    swap_table(_without_vendor(waiting, spec, vendors).unionByName(named), ns, table)
+    _finish(spark, root, feed, vendors, ns)
+
+
+def _finish(spark: SparkSession, root: str, feed: str, vendors: DataFrame, ns: Namespace) -> None:
+    """Deliver the orders that carry the name of a backfill, and take them off the table."""
+    spec, table = po.FEEDS[feed], waiting_table(feed)
+    waiting = spark.table(ns.name(table))
+    begun = [r.delivery for r in waiting.select("delivery").where("delivery IS NOT NULL").distinct().collect()]
+    for name in begun:  # one at most, unless the table was edited by hand
+        _deliver(waiting.where(F.col("delivery") == name), spec, vendors, FeedLayout(root, feed), f"backfill-{name}")
+    if begun:
+        gone = _without_vendor(waiting.where("delivery IS NOT NULL"), spec, vendors).withColumn("delivery", F.lit(None).cast("string"))
+        swap_table(waiting.where("delivery IS NULL").unionByName(gone), ns, table)

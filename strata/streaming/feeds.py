@@ -32,11 +32,13 @@ from urllib.parse import unquote
 
 from pyspark.errors import AnalysisException, StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from strata.operators.sinks import append_stream_to_path, write_manifest, write_single_file
 from strata.plans import purchase_orders as po
-from strata.sources.csv import DEFAULT_DIALECT, CsvDialect, grow_schema, stored_schema, stream_csv
+from strata.sources.csv import (DEFAULT_DIALECT, INGEST_COLUMNS, RESCUED_COLUMN, CsvDialect, grow_schema, stored_schema,
+                                stream_csv)
 from strata.sources.files import read_text_file
 from strata.sources.tables import snapshot, stream_path
 from strata.streaming.runner import await_caught_up
@@ -101,18 +103,26 @@ def start_bronze(spark: SparkSession, root: str, feed: str | po.FeedSpec, *,
     Column names are discovered from the headers once and stored; types are
     never inferred, so codes such as '012023' keep their leading zeros. A file
     with a column that the stored schema lacks stops the stream; ``run_feed``
-    then adds the column and goes on.
+    then adds the column and goes on. A damaged line is kept in ``_rescued_data``,
+    with nothing in the feed's columns; ``_source_file`` names every row's file.
     """
     spec = _spec(feed)
     layout = FeedLayout(root, spec.name)
     schema = stored_schema(spark, layout.landing, layout.schema_file, dialect)
     stream = stream_csv(spark, layout.landing, schema, dialect=dialect, grow=True,
                         max_files_per_trigger=max_files_per_trigger)
-    return append_stream_to_path(stream.select(*schema.names), layout.bronze, layout.checkpoint("bronze"),
+    return append_stream_to_path(stream, layout.bronze, layout.checkpoint("bronze"),
                                  available_now=available_now, processing_time=processing_time,
                                  query_name=f"bronze_{spec.name}")
 
 
+def stream_bronze(spark: SparkSession, layout: FeedLayout, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Stream a feed's bronze rows with the feed's own columns; damaged lines stay in bronze for their repair."""
+    rows = stream_path(spark, layout.bronze, snapshot(spark, layout.bronze).schema, max_files_per_trigger=max_files_per_trigger)
+    sound = rows.where(F.col(RESCUED_COLUMN).isNull()) if RESCUED_COLUMN in rows.columns else rows
+    return sound.drop(*INGEST_COLUMNS)
+
+
 def start_silver(spark: SparkSession, root: str, feed: str | po.FeedSpec,
                  vendors: DataFrame | None = None, *, available_now: bool = True,
                  processing_time: str | None = None,
@@ -124,9 +134,7 @@ def start_silver(spark: SparkSession, root: str, feed: str | po.FeedSpec,
     """
     spec = _spec(feed)
     layout = FeedLayout(root, spec.name)
-    bronze_schema = snapshot(spark, layout.bronze).schema
-    rows = stream_path(spark, layout.bronze, bronze_schema, max_files_per_trigger=max_files_per_trigger)
-    out = po.silver(rows, spec, vendors)
+    out = po.silver(stream_bronze(spark, layout, max_files_per_trigger), spec, vendors)
     return append_stream_to_path(out, layout.silver, layout.checkpoint("silver"),
                                  available_now=available_now, processing_time=processing_time,
                                  query_name=f"silver_{spec.name}")

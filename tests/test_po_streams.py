@@ -117,6 +117,18 @@ def test_feed_goes_on_when_files_gain_and_reorder_columns(spark, scratch):
     assert feeds.read_po_header(spark, root).where("PONumber = '1'").distinct().count() == 1
 
 
+def test_damaged_lines_stay_in_bronze(spark, scratch):
+    root = scratch
+    land(root, "wbs", "wbs_1.csv", WBS_ROWS_1)
+    with open(f"{root}/landing/wbs/wbs_1.csv", "a") as fh:
+        fh.write('D1,short\nD3,"open\n')  # made up for the test
+    feeds.run_feed(spark, root, "wbs")
+    bronze = snapshot(spark, feeds.FeedLayout(root, "wbs").bronze)
+    kept = bronze.where("_rescued_data IS NOT NULL").select("PONumber", "_rescued_data", "_source_file").collect()
+    assert_same_rows(kept, [(None, "D1,short", "wbs_1.csv"), (None, 'D3,"open', "wbs_1.csv")])
+    assert feeds.read_po_header(spark, root).count() == len(WBS_ROWS_1) == bronze.count() - 2
+
+
 def test_gold_schema_checked(spark):
     df = spark.createDataFrame([("1",)], "PONumber string")
     with pytest.raises(ValueError):

@@ -2,11 +2,13 @@
 
 import json
 import os
+import random
 import time
 
+from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType
 
-from strata.sources.csv import all_text, read_csv, stored_schema, stream_csv, with_types
+from strata.sources.csv import CsvDialect, all_text, read_csv, stored_schema, stream_csv, with_types
 from strata.sources.json import stream_json
 
 from .landing import write_csv
@@ -107,3 +109,45 @@ def test_windows_line_ends_and_blank_lines(spark, scratch):
         fh.write(b'id\r\n3\r\n')
     rows = read_csv(spark, land, schema=all_text(StructType.fromDDL("id string, code string"))).collect()
     assert {r["id"]: r["code"] for r in rows} == {"1": "x\r\ny\r", "2": "", None: "z", "3": None}
+
+
+DAMAGED = ["D1,short", "D2,b,c,d,e", 'D3,"open,c']  # made up: too few fields, too many, a quote never closed
+
+
+def test_damaged_lines_cost_only_themselves(spark, scratch):
+    land, rng = f"{scratch}/land", random.Random(1)
+    values = ["x", "", None, "a,b", 'say "so"', "two\nlines", "1\n2,3\n\n4", '\n"x",', "é", "a\r\nb"]
+    quoted = lambda v: "\\N" if v is None else '"' + v.replace('"', '""') + '"'
+    write_csv(land, "0.csv", ["id", "code", "last"], [])
+    good, lost = [], []
+    for number in range(1, 40):
+        rows = [(f"{number}-{i}", rng.choice(values), rng.choice(values)) for i in range(rng.choice([0, 1, 5, 40]))]
+        lines = [",".join([row[0], quoted(row[1]), quoted(row[2])]) for row in rows]
+        for line in DAMAGED:
+            lines.insert(rng.randrange(len(lines) + 1), line)
+        with open(f"{land}/{number}.csv", "w", newline="") as fh:
+            fh.write("\n".join(["id,code,last", *lines]) + rng.choice(["", "\n"]))
+        good += [(*row, None, f"{number}.csv") for row in rows]
+        lost += [(None, None, None, line, f"{number}.csv") for line in DAMAGED]
+    schema = all_text(StructType.fromDDL("id string, code string, last string"))
+    order = lambda rows: sorted(map(tuple, rows), key=str)
+    small = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    before = spark.conf.get(small)
+    for size in (before, "7"):
+        spark.conf.set(small, size)
+        try:
+            found = run_to_memory(stream_csv(spark, land, schema), f"damaged_{size}").collect()
+        finally:
+            spark.conf.set(small, before)
+        assert order(found) == order(good + lost)
+    typed = read_csv(spark, land, schema=StructType.fromDDL("id string, code int, last string"))
+    assert typed.where("id is null and code is null").where(F.col("_rescued_data").isin(DAMAGED)).count() == len(lost)
+
+
+def test_own_escape_character_and_repeated_names(spark, scratch):
+    land = f"{scratch}/land"
+    write_csv(land, "a.csv", ["id"], [])
+    with open(f"{land}/b.csv", "w") as fh:
+        fh.write('id,code,code\n1,"x\\"y\\\\",z\n')
+    rows = read_csv(spark, land, schema=all_text(StructType.fromDDL("id string, code string")), dialect=CsvDialect(escape="\\")).collect()
+    assert [tuple(r) for r in rows] == [("1", 'x"y\\', '{"code (2)":"z"}')]

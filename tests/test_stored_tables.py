@@ -58,6 +58,29 @@ def test_orders_wait_for_their_vendor(spark, scratch, ns):
     assert (orders(), waiting()) == (["2", "2", "6", "6", "8"], ["4"])
 
 
+@pytest.mark.parametrize("broken_at", [1, 2])
+def test_a_backfill_that_was_broken_off_delivers_once(spark, scratch, ns, monkeypatch, broken_at):
+    vendors = spark.createDataFrame(VENDORS, VENDOR_DDL)
+    orders = lambda: sorted(r.PONumber for r in feeds.read_po_header(spark, scratch, ("ubs",)).collect())
+    land(scratch, "ubs", "RPOH_1.csv", UBS_ROWS_1)
+    backfill.run_feed(spark, scratch, "ubs", vendors.where("VendorId <> '000002'"), ns)
+    swaps = []
+
+    def swap(*args, **options):
+        swaps.append(args)
+        if len(swaps) == broken_at:
+            raise RuntimeError("stopped")
+        return swap_table(*args, **options)
+
+    with monkeypatch.context() as patch, pytest.raises(RuntimeError, match="stopped"):
+        patch.setattr(backfill, "swap_table", swap)
+        backfill.backfill(spark, scratch, "ubs", vendors, ns)
+    land(scratch, "ubs", "RPOH_2.csv", UBS_ROWS_2)
+    backfill.run_feed(spark, scratch, "ubs", vendors, ns)
+    backfill.backfill(spark, scratch, "ubs", vendors, ns)
+    assert orders() == ["2", "2", "6", "6", "8"]
+
+
 def test_compaction_keeps_rows_and_feeds(spark, scratch):
     vendors = spark.createDataFrame(VENDORS, VENDOR_DDL)
     run = lambda: feeds.run_feeds(spark, scratch, vendors=lambda: vendors)
