@@ -38,7 +38,7 @@ RESCUED_COLUMN = "_rescued_data"
 INGEST_COLUMNS = (RESCUED_COLUMN, "_source_file")
 # A record with more than one value does not fit this schema, so Spark keeps its text as it stands in the file.
 _RECORDS = "value string, record string"
-_NEW_COLUMNS = "columns not in the stored schema: "
+NEW_COLUMNS = "columns not in the stored schema: "
 
 
 @dataclass(frozen=True)
@@ -258,7 +258,7 @@ def parse_files(records: DataFrame, columns: list[str], dialect: CsvDialect = DE
                 names = _column_names(header, dialect)
                 extra = [c for c in names if c not in columns]
                 if extra and grow:
-                    raise ValueError(f"{_NEW_COLUMNS}{json.dumps(extra)}")
+                    raise ValueError(f"{NEW_COLUMNS}{json.dumps(extra)}")
                 mine = np.flatnonzero(kind[files.file] == number)
                 lines, file, damaged = _sound(files, mine, _record_pattern(len(names), dialect), dialect, rest)
                 if len(lines):
@@ -357,11 +357,11 @@ def grow_schema(spark: SparkSession, schema_file: str, failure: StreamingQueryEx
     False if the stream failed for another reason. Restarted from its
     checkpoint, the stream then takes the files that it could not place.
     """
-    found = str(failure).partition(_NEW_COLUMNS)[2]
+    found = str(failure).partition(NEW_COLUMNS)[2]
     if not found:
         return False
     added, _ = json.JSONDecoder().raw_decode(found)
-    known = StructType.fromJson(json.loads(read_text_file(spark, schema_file) or "{}"))
+    known = StructType.fromJson(json.loads(read_text_file(spark, schema_file) or '{"fields": []}'))
     write_text_file(spark, schema_file, all_text(StructType(
         known.fields + [StructField(c, StringType()) for c in added if c not in known.names])).json())
     return True
