@@ -1,7 +1,8 @@
 """Mix document sources by temperature, within a token budget.
 
 A source that holds the share p of all tokens gets a weight in proportion to
-p ** exponent: 1 keeps the corpus as it is, 0 treats all sources alike. The
+p ** exponent: 1 keeps the corpus as it is, 0 treats all sources alike, and more
+than 1 favours large sources. The
 exponent is found by narrowing a bracket until the mixture has a wanted entropy,
 or until it is as flat as a limit on repetition allows.
 
@@ -26,6 +27,9 @@ BLOCK_TOKENS = 1_000_000
 # Exponents tried at once: every pass over the sources' totals narrows the
 # bracket sixteenfold.
 SECTIONS, PASSES = 16, 6
+# The bracket doubles until the wanted entropy lies in it, up to this exponent.
+LARGEST_EXPONENT = 1024.0
+ENTROPY_TOLERANCE = 1e-3
 # A table of so many sources is sent to all tasks; a larger one is shuffled.
 BROADCAST_SOURCES = 10_000
 ADDED = ["n_tokens", "epoch", "block_order", "document_order"]
@@ -33,17 +37,28 @@ ADDED = ["n_tokens", "epoch", "block_order", "document_order"]
 
 def _flattest(totals: DataFrame, all_tokens: int, budget: float, max_repeats: float, target_entropy: float | None) -> float:
     """The smallest exponent that repeats no source too often or has at most the entropy."""
+    share = F.col("tokens") / F.lit(float(all_tokens))
+    largest = totals.agg(F.max(F.log(share))).first()[0] or 0.0
+
+    def fitting(tried: list[float]) -> list[float]:
+        # Powers are taken relative to the largest share, so that none vanishes.
+        power = F.exp(F.col("exponent") * (F.log(share) - largest))
+        sums = totals.withColumn("exponent", F.explode(F.array(*map(F.lit, tried)))).groupBy("exponent").agg(
+            F.sum(power).alias("norm"), F.max(power / share).alias("top"), F.sum(power * (F.log(share) - largest)).alias("logs")).collect()
+        return [row.exponent for row in sums if (
+            budget / all_tokens * row.top / row.norm <= max_repeats if target_entropy is None
+            else math.log(row.norm) - row.exponent * row.logs / row.norm <= target_entropy + ENTROPY_TOLERANCE)]
+
     low, high = 0.0, 1.0
+    if target_entropy is not None:
+        steps = [2.0 ** i for i in range(int(math.log2(LARGEST_EXPONENT)) + 1)]
+        high = min(fitting(steps), default=None)
+        if high is None and totals.count():
+            raise ValueError(f"no mixture of these sources has an entropy of {target_entropy}")
+        low, high = (high or 1.0) / 2 if (high or 1.0) > 1 else 0.0, high or 1.0
     for _ in range(PASSES):
         tried = [low + (high - low) * i / SECTIONS for i in range(SECTIONS + 1)]
-        share = F.col("tokens") / F.lit(float(all_tokens))
-        power = F.pow(share, F.col("exponent"))
-        sums = totals.withColumn("exponent", F.explode(F.array(*map(F.lit, tried)))).groupBy("exponent").agg(
-            F.sum(power).alias("norm"), F.max(power / share).alias("top"), F.sum(power * F.log(share)).alias("logs")).collect()
-        fits = [row.exponent for row in sums if (
-            budget / all_tokens * row.top / row.norm <= max_repeats if target_entropy is None
-            else math.log(row.norm) - row.exponent * row.logs / row.norm <= target_entropy)]
-        high = min(fits, default=1.0)
+        high = min(fitting(tried), default=high)
         low = max([e for e in tried if e < high], default=high)
     return high
 
@@ -55,7 +70,7 @@ def mix_sources(docs: DataFrame, budget: int | None = None, max_repeats: float =
     `budget` is the number of tokens wanted (default: as many as `docs` holds);
     words count as tokens, and so does the end of every text. The mixture is as
     even between sources as `max_repeats` passes over any source allow, or has
-    `target_entropy` (in nats) if that is given. New columns: `n_tokens`;
+    `target_entropy` (in nats) if that is given; one that no weights reach is an error. New columns: `n_tokens`;
     `epoch`, the pass over the source; `block_order` and `document_order`, the
     training order to sort by. Every source gets its share of the budget to
     within one document.
@@ -75,7 +90,8 @@ def mix_sources(docs: DataFrame, budget: int | None = None, max_repeats: float =
         raise ValueError(f"{budget} tokens need more than {max_repeats} passes over {all_tokens}")
     exponent = _flattest(totals, all_tokens, budget, max_repeats, target_entropy)
 
-    power = F.pow(F.col("tokens") / F.lit(float(all_tokens)), F.lit(exponent))
+    largest = totals.agg(F.max("tokens")).first()[0] or 1
+    power = F.pow(F.col("tokens") / F.lit(float(largest)), F.lit(exponent))
     norm = totals.agg(F.sum(power)).first()[0] or 1.0
     wanted = F.lit(float(budget)) * power / F.lit(norm)
     plan = totals.select("__source", F.floor(wanted / F.col("tokens")).cast("int").alias("__passes"),

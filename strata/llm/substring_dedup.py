@@ -195,11 +195,13 @@ def remove_repeated_passages(docs: DataFrame, window: int = WINDOW, text: str =
 
     Each word goes that lies in a window of `window` consecutive words whose
     sequence also starts at another place, in the same document or any other;
-    all such places lose it. The remaining words are joined by single blanks.
+    all such places lose it. Windows of fewer than ANCHOR words are an error. The remaining words are joined by single blanks.
     Words are what stands between ASCII white space, compared exactly. NULL and
     short texts have no window and lose nothing; repeated rows repeat each
     other's passages.
     """
+    if window < ANCHOR:
+        raise ValueError(f"a window has {ANCHOR} words or more, not {window}")
     ensure_checkpoint_dir(docs.sparkSession)
     content = F.coalesce(F.col(f"`{text}`").cast("string"), F.lit(""))
     docs = docs.select(F.col(f"`{doc_id}`").alias("doc_id"), F.xxhash64(content).alias("text_hash"), content.alias("__text"))

@@ -4,8 +4,9 @@ Words fall into classes: abuse (a lexicon of word beginnings, learned from
 labelled documents with a weight each), threats, targets, negators and verbs of
 reporting. Small transducers read the classes of a clause from left to right and
 change what an abusive word counts for: aimed at someone it counts more, negated
-or reported it counts less, and a threat only counts together with a target.
-Their composition is one automaton. A document's clause scores then go through a
+or reported it counts less. Their composition is one automaton. What a threat counts
+for is held back until its target is read, unless an object stands before it, as in
+German. A document's clause scores then go through a
 logistic curve fitted on labelled documents that the lexicon has not seen.
 """
 
@@ -25,10 +26,11 @@ from strata.llm.labelled import held_out, training_labels
 from strata.llm.logistic import fit_logistic, sigmoid
 
 # Word classes. The lists are English, German, French and Spanish.
-OTHER, ABUSE, THREAT, TARGET, NEGATION, REPORT = range(6)
+OTHER, ABUSE, THREAT, TARGET, OBJECT, NEGATION, REPORT = range(7)
 WORDS = {
     THREAT: "kill hurt destroy burn beat stab shoot strangle töten verletzen tuer blesser frapper matar herir golpear",
-    TARGET: "you your yours he him she her they them their du dich dir ihr euch sie tu toi te vous eux tú ti usted ellos",
+    TARGET: "you your yours he she they their du ihr sie tu vous eux tú usted ellos",
+    OBJECT: "him her them dich dir euch ihn ihm te toi lui ti",  # never who acts
     NEGATION: "not no never none without nicht kein keine nie pas jamais sans nunca sin",
     REPORT: "said says say told wrote writes called claimed quoted sagte schrieb nannte dit écrit appelé dijo escribió llamó",
 }
@@ -37,13 +39,15 @@ CLAUSE_ENDS = np.isin(np.arange(256), list(b".!?;:\n"))
 
 THREAT_WEIGHT = 3.0
 AIMED, NEGATED, REPORTED = 1.5, 0.3, 0.5
-NEGATION_REACH = 3  # words
+NEGATION_REACH = TARGET_REACH = 3  # words
 
 # Lengths in bytes of the word beginnings that the lexicon may hold.
 STEM_LENGTHS = (3, 4, 5, 6, 7, 8)
-LEXICON_SIZE = 1000
-MIN_LOG_ODDS = 2.0
-MIN_SHARE = 0.03  # of the toxic documents, for a stem to be learned
+# A stem is learned if chance explains its counts this badly (log-likelihood ratio).
+# Many stems are tried, so one in ten thousand is the measure.
+MIN_EVIDENCE = 16.0
+MIN_LOG_ODDS = 2.0  # at the lower end of what the counts allow
+CONFIDENCE = 1.0  # standard errors to that end
 TRAINING_ROWS = 12_000
 THRESHOLD = 0.3
 
@@ -51,9 +55,9 @@ THRESHOLD = 0.3
 # Each transducer maps (state, word class) to its next state and the factor for
 # an abusive or threatening word read there.
 def _aim(state: int, kind: int) -> tuple[int, float]:
-    """Once a target is named, what follows is aimed at it; a threat needs one."""
-    state = 1 if kind == TARGET else state
-    return state, AIMED if state else float(kind != THREAT)
+    """Once someone is named, abuse that follows is aimed at them."""
+    state = 1 if kind in (TARGET, OBJECT) else state
+    return state, AIMED if state and kind != THREAT else 1.0
 
 
 def _negate(state: int, kind: int) -> tuple[int, float]:
@@ -81,10 +85,19 @@ def _step(state: tuple[int, ...], kind: int) -> tuple[tuple[int, ...], float]:
 
 def clause_score(kinds: list[int], weights: list[float]) -> float:
     """Weight of a clause's abuse and threats as the grammar reads them."""
-    state, total = (0,) * len(TRANSDUCERS), 0.0
+    state, total, object_named = (0,) * len(TRANSDUCERS), 0.0, False
+    held, reach = 0.0, 0  # threats without a target yet, and the words left to name one
     for kind, weight in zip(kinds, weights):
         state, factor = _step(state, kind)
-        total += weight * factor
+        if kind == THREAT and not object_named:
+            held, reach = held + AIMED * weight * factor, TARGET_REACH
+            continue
+        total += weight * factor * (AIMED if kind == THREAT else 1.0)
+        object_named |= kind == OBJECT
+        if kind in (TARGET, OBJECT) and reach:
+            total, held = total + held, 0.0
+        reach = max(reach - 1, 0)
+        held = held if reach else 0.0
     return total
 
 
@@ -165,10 +178,13 @@ def _learn_lexicon(sample: DataFrame) -> tuple[Lookup, np.ndarray]:
     counts = sample.mapInArrow(count, "stem long, toxic long, clean long").groupBy("stem").agg(
         F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
     share = lambda n, of: (F.col(n) + 0.5) / F.lit(of + 1.0)
-    chosen = (counts.filter(F.col("toxic") >= max(3, MIN_SHARE * toxic))
-              .withColumn("weight", F.log(share("toxic", toxic) / share("clean", clean)))
-              .filter(F.col("weight") >= MIN_LOG_ODDS)
-              .orderBy(F.desc(F.col("weight") * F.col("toxic")), "stem").limit(LEXICON_SIZE).toArrow())
+    expected = lambda of: (F.col("toxic") + F.col("clean")) * of / max(documents[1], 1)
+    surprise = lambda n, of: F.when(F.col(n) > 0, F.col(n) * F.log(F.col(n) / expected(of))).otherwise(0)
+    # Few documents make a large ratio by chance, so a stem weighs what is certain of it.
+    error = F.sqrt(1 / (F.col("toxic") + 0.5) + 1 / (F.col("clean") + 0.5))
+    chosen = (counts.filter(2 * (surprise("toxic", toxic) + surprise("clean", clean)) >= MIN_EVIDENCE)
+              .withColumn("weight", F.log(share("toxic", toxic) / share("clean", clean)) - CONFIDENCE * error)
+              .filter(F.col("weight") >= MIN_LOG_ODDS).toArrow())
     lookup = Lookup(chosen["stem"].to_numpy().astype(np.int64).view(np.uint64))
     weights = np.zeros(len(lookup.keys))
     weights[np.searchsorted(lookup.keys, chosen["stem"].to_numpy().astype(np.int64).view(np.uint64))] = chosen["weight"].to_numpy()
@@ -184,7 +200,8 @@ def train_toxicity(docs: DataFrame, labels: DataFrame, learn: Column | None = No
     chosen = F.broadcast(training_labels(labels, "toxic", learn, rows))
     sample = docs.select("doc_id", F.col("text").cast("string").alias("text")).join(chosen, "doc_id")
     curve = F.pmod(F.hash("doc_id"), F.lit(3)) == 0
-    model = ToxicityModel(*_learn_lexicon(sample.filter(~curve).select("label", "text")))
+    # Copies of one text are no evidence of their own.
+    model = ToxicityModel(*_learn_lexicon(sample.filter(~curve).select("label", "text").distinct()))
 
     def weigh(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

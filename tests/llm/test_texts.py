@@ -1,5 +1,6 @@
 """Operators that look at one text at a time, and the source mixture."""
 
+import math
 import os
 import random
 import re
@@ -100,7 +101,12 @@ def test_grammar_weighs_the_clause():
     plain = t.clause_score([t.OTHER, t.ABUSE], [0, 2.0])
     assert t.clause_score([t.TARGET, t.ABUSE], [0, 2.0]) > plain > t.clause_score([t.NEGATION, t.ABUSE], [0, 2.0])
     assert t.clause_score([t.REPORT, t.ABUSE], [0, 2.0]) < plain
-    assert t.clause_score([t.THREAT], [3.0]) == 0 < t.clause_score([t.TARGET, t.THREAT], [0, 3.0])
+    kinds = {w: kind for kind, words in t.WORDS.items() for w in words.split()}
+    threat = lambda text: t.clause_score(*zip(*((kinds.get(w, t.OTHER), 3.0 * (kinds.get(w) == t.THREAT)) for w in text.lower().split())))
+    for text in ("kill", "he will kill time", "kill some time at last with you"):
+        assert threat(text) == 0
+    for text in ("I will kill you", "I will hurt you and your family", "ich werde dich töten"):  # made up
+        assert threat(text) > 3 > threat(f"never {text.split(maxsplit=2)[2]}")
 
 
 def test_models_without_labels(documents, labels):
@@ -136,8 +142,18 @@ def test_mixture_is_even_within_the_repetition_limit(spark, monkeypatch):
 def test_mixture_follows_entropy_and_budget(documents):
     docs = documents([(i, "w " * 9) for i in range(200)] + [(1, None), (3, "")])
     assert source_mix.mix_sources(docs, budget=500).count() == pytest.approx(50, abs=3)
-    even = source_mix.mix_sources(docs, target_entropy=0.0).count()
-    assert even == pytest.approx(202, abs=2)  # two equal sources cannot get less even
+    with pytest.raises(ValueError, match="entropy"):  # two equal sources cannot get less even
+        source_mix.mix_sources(docs, target_entropy=0.0)
     assert source_mix.mix_sources(docs.filter("false")).count() == 0
     with pytest.raises(ValueError):
         source_mix.mix_sources(docs, budget=10**6)
+
+
+@pytest.mark.parametrize("target", [0.1, 0.325, 0.6])
+def test_mixture_reaches_its_entropy(spark, target):
+    docs = spark.createDataFrame([("big" if i % 10 else "small", "w " * 4, i) for i in range(3000)], "source string, text string, doc_id long")
+    got = Counter()
+    for row in source_mix.mix_sources(docs, target_entropy=target).collect():
+        got[row.source] += row.n_tokens
+    total = sum(got.values())
+    assert -sum(n / total * math.log(n / total) for n in got.values()) == pytest.approx(target, abs=0.01)
