@@ -9,8 +9,9 @@ counted fragment by fragment, in tasks of their own, and summed up for each pair
 
 Equal sets are one class throughout. Within a file, the set that is most like all
 others is compared with each of them first, which joins a family of copies with as
-many comparisons as it has members. Sets that are still apart are then compared
-with each other.
+many comparisons as it has members. What is still apart then meets by its rarest
+shingles: edited copies of one text have most shingles in common, but are similar
+only if they also share some that few others have.
 """
 
 from __future__ import annotations
@@ -22,9 +23,8 @@ from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, LongType
 
 from strata.llm.components import connected_components
 from strata.llm.flat import SpanHasher, mix, pieces
@@ -57,8 +57,9 @@ def _shingle_sets(column: pa.Array, shingle: int) -> Iterator[tuple[int, np.ndar
 
 
 @cache
-def _level(number: int, percent: int) -> tuple[int, int, int]:
-    """The smallest set of a level, its number of fragments, and how many of them are to spare."""
+def _level(number: int, percent: int) -> tuple[int, int, int, int]:
+    """The smallest set of a level, its number of fragments, how many of them are to spare, and in how many
+    similar sets agree at least."""
     smallest = 1
     for _ in range(number):
         smallest = max(smallest + 1, math.ceil(smallest * LEVEL_GROWTH))
@@ -72,7 +73,7 @@ def _level(number: int, percent: int) -> tuple[int, int, int]:
         count, empty = differing + agreeing + spare, spare + 1
         choices = math.lgamma(count + 1) - math.lgamma(empty + 1) - math.lgamma(max(count - empty, 0) + 1)
         if empty >= count or choices + smallest * math.log1p(-empty / count) < math.log(1e-4):
-            return smallest, count, spare
+            return smallest, count, spare, agreeing
         spare += 1
 
 
@@ -90,7 +91,7 @@ def _files(hashes: np.ndarray, spans: SpanHasher, percent: int) -> np.ndarray:
     """Where to file a set: a hash for each fragment and its content."""
     files = []
     for level in _levels(len(hashes), percent):
-        _, count, spare = _level(level, percent)
+        _, count, spare, _ = _level(level, percent)
         fragment = ((hashes >> np.uint64(32)) * np.uint64(count)) >> np.uint64(32)
         start = np.flatnonzero(np.concatenate([[True], fragment[1:] != fragment[:-1]]))
         name = mix(fragment[start] + np.uint64(level << 32))
@@ -101,33 +102,42 @@ def _files(hashes: np.ndarray, spans: SpanHasher, percent: int) -> np.ndarray:
     return np.concatenate(files)
 
 
-def _filed_sets(docs: DataFrame, shingle: int, percent: int) -> DataFrame:
-    """`doc_id`, `set` (a hash of the shingles; NULL without any), `n_shingles`, `files` and `telling`.
+def _name(hashes: np.ndarray) -> int | None:
+    return int(SpanHasher(hashes)(np.zeros(1, int), np.array([len(hashes)])).view(np.int64)[0]) if len(hashes) else None
+
 
-    `telling` is the number of fragments in which two sets either agree, sharing a
-    file, or differ. A task files equal sets once: `files` is NULL for further copies.
+def _sets(docs: DataFrame, shingle: int, percent: int) -> DataFrame:
+    """`doc_id`, `set` (a hash of the shingles; NULL without any), `n_shingles` and `agreeing`, the number of files
+    that it shares with any similar set at least.
     """
 
-    def file(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        filed = set()
+    def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            names, sizes, files, telling = [], [], [], []
+            rows = []
             for _, hashes in _shingle_sets(batch.column(1), shingle):
-                spans = SpanHasher(hashes)
-                name = int(spans(np.zeros(1, int), np.array([len(hashes)])).view(np.int64)[0]) if len(hashes) else None
-                names.append(name)
-                sizes.append(len(hashes))
-                files.append(None if name in filed or name is None else _files(hashes, spans, percent).view(np.int64))
-                filed.add(name)
-                _, count, spare = _level(next(_levels(len(hashes), percent)), percent)
-                telling.append(count - spare)
-            yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array(names, pa.int64()), pa.array(sizes, pa.int64()),
-                 pa.array(files, pa.list_(pa.int64())), pa.array(telling, pa.int64())], names=schema.names)
-
-    schema = docs.select("doc_id").schema.add("set", "long").add("n_shingles", "long")
-    schema = schema.add("files", ArrayType(LongType())).add("telling", "long")
-    return docs.mapInArrow(file, schema)
+                rows.append((_name(hashes), len(hashes), _level(next(_levels(len(hashes), percent)), percent)[-1]))
+            columns = zip(*rows) if rows else [[]] * 3
+            yield pa.RecordBatch.from_arrays([batch.column(0), *(pa.array(c, pa.int64()) for c in columns)], names=schema.names)
+
+    schema = docs.select("doc_id").schema
+    for name in ("set", "n_shingles", "agreeing"):
+        schema = schema.add(name, "long")
+    return docs.mapInArrow(measure, schema)
+
+
+def _filed_sets(docs: DataFrame, shingle: int, percent: int) -> DataFrame:
+    """A row (`file`, `set`) for each place where a set is filed; a task files equal sets once."""
+
+    def file(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        filed = {None}
+        for batch in batches:
+            for _, hashes in _shingle_sets(batch.column(0), shingle):
+                if (name := _name(hashes)) not in filed:
+                    filed.add(name)
+                    files = _files(hashes, SpanHasher(hashes), percent).view(np.int64)
+                    yield pa.RecordBatch.from_arrays([pa.array(files), pa.array(np.full(len(files), name))], names=["file", "set"])
+
+    return docs.select("text").mapInArrow(file, "file long, set long")
 
 
 def _set_fragments(docs: DataFrame, shingle: int, wanted: DataFrame) -> DataFrame:
@@ -141,14 +151,13 @@ def _set_fragments(docs: DataFrame, shingle: int, wanted: DataFrame) -> DataFram
     shared = docs.sparkSession.sparkContext.broadcast(table.ravel())
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        told = set()
+        told = {None}
         for batch in batches:
             for _, hashes in _shingle_sets(batch.column(0), shingle):
-                if not len(hashes):
+                if (name := _name(hashes)) in told:
                     continue
-                name = int(SpanHasher(hashes)(np.zeros(1, int), np.array([len(hashes)])).view(np.int64)[0])
                 place = name % FILTER_BITS
-                if name in told or not shared.value[place >> 3] >> (place & 7) & 1:
+                if not shared.value[place >> 3] >> (place & 7) & 1:
                     continue
                 told.add(name)
                 edges = np.searchsorted(hashes, np.arange(1, COUNTED_FRAGMENTS, dtype=np.uint64) << np.uint64(61))
@@ -158,19 +167,31 @@ def _set_fragments(docs: DataFrame, shingle: int, wanted: DataFrame) -> DataFram
     return docs.select("text").mapInArrow(cut, "set long, fragment long, hashes array<long>").dropDuplicates(["set", "fragment"])
 
 
-def _may_be_similar(pairs: DataFrame, percent: int) -> DataFrame:
-    """The `pairs` of `members` (a, b) whose sizes and number of common `files` allow it."""
-    small, large = F.least("a.n", "b.n"), F.greatest("a.n", "b.n")
-    differing = F.floor((100 - percent) * (small + large) / (100 + percent))
-    telling = F.when(F.col("a.n") > F.col("b.n"), F.col("a.telling")).otherwise(F.col("b.telling"))
-    return pairs.filter((100 * small >= percent * large) & (F.col("files") >= telling - differing)).select("a", "b")
+def _sizes_allow(percent: int) -> Column:
+    return 100 * F.least("a.n", "b.n") >= percent * F.greatest("a.n", "b.n")
+
 
+def _meeting(sets: DataFrame, fragments: DataFrame, percent: int) -> DataFrame:
+    """Pairs (a, b) of `sets` (`member`, `family`) from different families that may be similar.
 
-def _similar(docs: DataFrame, pairs: DataFrame, shingle: int, percent: int) -> DataFrame:
+    With the shingles of all sets in one order, the rarest first, similar sets share one
+    of their first, and enough can follow behind it in both.
+    """
+    shingles = fragments.join(sets.withColumn("set", F.col("member.set")), "set").select(
+        "member", "family", F.explode("hashes").alias("shingle"))
+    often = shingles.groupBy("shingle").agg(F.count("*").alias("often")).filter("often > 1")
+    by_rarity = Window.partitionBy("member").orderBy(F.coalesce("often", F.lit(1)), "shingle")
+    first = shingles.join(often, "shingle", "left").withColumn("left", F.col("member.n") + 1 - F.row_number().over(by_rarity)).filter(
+        (100 * F.col("left") >= percent * F.col("member.n")) & F.col("often").isNotNull()).drop("often").checkpoint()
+    side = lambda name: first.select("shingle", *(F.col(c).alias(f"{c}_{name}") for c in ("family", "left")), F.col("member").alias(name))
+    return side("a").join(side("b"), "shingle").filter(
+        (F.col("family_a") < F.col("family_b")) & _sizes_allow(percent)
+        & ((100 + percent) * F.least("left_a", "left_b") >= percent * (F.col("a.n") + F.col("b.n")))).select("a", "b").distinct()
+
+
+def _similar(pairs: DataFrame, fragments: DataFrame, percent: int) -> DataFrame:
     """The `pairs` (a, b) of sets that are similar: overlaps counted by fragment, then summed."""
-    pairs = pairs.select(*(F.col(f"{x}.{y}").alias(f"{y}_{x}") for x in "ab" for y in ("set", "n"))).checkpoint()
-    wanted = pairs.select(F.explode(F.array("set_a", "set_b")).alias("set")).distinct()
-    fragments = _set_fragments(docs, shingle, wanted).checkpoint()
+    pairs = pairs.select(*(F.col(f"{x}.{y}").alias(f"{y}_{x}") for x in "ab" for y in ("set", "n")))
     side = lambda name: fragments.select(F.col("set").alias(f"set_{name}"), "fragment", F.col("hashes").alias(f"hashes_{name}"))
     partial = pairs.join(side("a"), "set_a").join(side("b"), ["set_b", "fragment"]).select(
         *pairs.columns, F.size(F.array_intersect("hashes_a", "hashes_b")).alias("common"))
@@ -192,30 +213,30 @@ def similar_documents(docs: DataFrame, shingle: int = 5, percent: int = 80, text
     """
     ensure_checkpoint_dir(docs.sparkSession)
     docs = docs.select(F.col(f"`{doc_id}`").alias("doc_id"), F.col(f"`{text}`").cast("string").alias("text"))
-    sets = _filed_sets(docs, shingle, percent).checkpoint()
+    sets = _sets(docs, shingle, percent).checkpoint()
     # One shuffle and one sort find the files of several sets and their members.
     in_file = Window.partitionBy("file")
-    filed = sets.select(F.explode("files").alias("file"), "set").withColumns(
+    filed = _filed_sets(docs, shingle, percent).withColumns(
         {"low": F.min("set").over(in_file), "high": F.max("set").over(in_file), "members": F.count("*").over(in_file)})
-    measures = sets.filter("files IS NOT NULL").select("set", F.struct("set", F.col("n_shingles").alias("n"), "telling").alias("member"))
-    members = filed.filter("low <> high").select("file", "set", "members").distinct().join(measures.distinct(), "set")
+    measures = sets.select("set", F.struct("set", F.col("n_shingles").alias("n"), "agreeing").alias("member")).distinct()
+    members = filed.filter("low <> high").select("file", "set", "members").distinct().join(measures, "set")
     members = members.select("file", "member", "members").checkpoint()
 
     # A set that copies were made of shares more fragments with them than they do with each other.
-    likeness = members.groupBy("member").agg(F.sum("members").alias("likeness"))
-    core = members.join(likeness, "member").groupBy("file").agg(F.max(F.struct("likeness", "member")).alias("core"))
-    stars = members.join(core, "file").select(F.col("member").alias("a"), F.col("core.member").alias("b")).filter("a <> b").distinct()
-    side = lambda table, name: table.select("file", F.col("member").alias(name), *(["family"] if "family" in table.columns else []))
-    shared = stars.join(side(members, "a"), "a").join(side(members, "b"), ["b", "file"]).groupBy("a", "b").agg(F.count("*").alias("files"))
-    joined = connected_components(_similar(docs, _may_be_similar(shared, percent), shingle, percent))
+    likeness = members.groupBy("member").agg(F.sum("members").alias("likeness"), F.count("*").alias("files")).filter(
+        "files >= member.agreeing").drop("files").checkpoint()
+    fragments = _set_fragments(docs, shingle, likeness.select("member.set")).checkpoint()
+    members = members.join(likeness, "member").select("file", "member", "likeness")
+    core = members.groupBy("file").agg(F.max_by("member", F.struct("likeness", "member")).alias("core"))
+    led = members.join(core, "file").filter("member <> core").groupBy("member", "core").agg(F.count("*").alias("files"))
+    stars = led.groupBy(F.col("member").alias("a")).agg(F.max_by("core", F.struct("files", "core")).alias("b"))
+    joined = connected_components(_similar(stars.filter(_sizes_allow(percent)), fragments, percent))
 
     families = members.join(joined, F.col("member.set") == F.col("node"), "left").select(
         "file", "member", F.coalesce("component", "member.set").alias("family"))
     mixed = families.groupBy("file").agg(F.min("family").alias("low"), F.max("family").alias("high")).filter("low <> high")
-    apart = families.join(mixed.select("file"), "file").checkpoint()
-    rest = side(apart, "a").withColumnRenamed("family", "family_a").join(side(apart, "b"), "file").filter("family_a < family")
-    shared = rest.groupBy("a", "b").agg(F.count("*").alias("files"))
-    families = connected_components(_similar(docs, _may_be_similar(shared, percent), shingle, percent).union(joined))
+    apart = families.join(mixed, "file").groupBy("member", "family").agg(F.count("*").alias("files")).filter("files >= member.agreeing")
+    families = connected_components(_similar(_meeting(apart, fragments, percent), fragments, percent).union(joined))
 
     rooted = sets.select("doc_id", "set", "n_shingles").join(families, F.col("set") == F.col("node"), "left").withColumn("root", F.coalesce("component", "set"))
     lowest = rooted.filter("root IS NOT NULL").groupBy("root").agg(F.min("doc_id").alias("lowest"))
