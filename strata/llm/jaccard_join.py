@@ -177,12 +177,13 @@ def _meeting(sets: DataFrame, fragments: DataFrame, percent: int) -> DataFrame:
     With the shingles of all sets in one order, the rarest first, similar sets share one
     of their first, and enough can follow behind it in both.
     """
-    shingles = fragments.join(sets.withColumn("set", F.col("member.set")), "set").select(
-        "member", "family", F.explode("hashes").alias("shingle"))
+    sets = sets.withColumn("set", F.col("member.set"))
+    shingles = fragments.join(sets.select("set"), "set").select("set", F.explode("hashes").alias("shingle"))
     often = shingles.groupBy("shingle").agg(F.count("*").alias("often")).filter("often > 1")
-    by_rarity = Window.partitionBy("member").orderBy(F.coalesce("often", F.lit(1)), "shingle")
-    first = shingles.join(often, "shingle", "left").withColumn("left", F.col("member.n") + 1 - F.row_number().over(by_rarity)).filter(
-        (100 * F.col("left") >= percent * F.col("member.n")) & F.col("often").isNotNull()).drop("often").checkpoint()
+    # Shingles of one set alone come first, so what is left from any other one on doesn't depend on them.
+    from_last = Window.partitionBy("set").orderBy(F.desc("often"), F.desc("shingle"))
+    shared = shingles.join(often, "shingle").select("set", "shingle", F.row_number().over(from_last).alias("left"))
+    first = shared.join(sets, "set").filter(100 * F.col("left") >= percent * F.col("member.n")).checkpoint()
     side = lambda name: first.select("shingle", *(F.col(c).alias(f"{c}_{name}") for c in ("family", "left")), F.col("member").alias(name))
     return side("a").join(side("b"), "shingle").filter(
         (F.col("family_a") < F.col("family_b")) & _sizes_allow(percent)
@@ -218,15 +219,14 @@ def similar_documents(docs: DataFrame, shingle: int = 5, percent: int = 80, text
     in_file = Window.partitionBy("file")
     filed = _filed_sets(docs, shingle, percent).withColumns(
         {"low": F.min("set").over(in_file), "high": F.max("set").over(in_file), "members": F.count("*").over(in_file)})
-    measures = sets.select("set", F.struct("set", F.col("n_shingles").alias("n"), "agreeing").alias("member")).distinct()
-    members = filed.filter("low <> high").select("file", "set", "members").distinct().join(measures, "set")
-    members = members.select("file", "member", "members").checkpoint()
+    members = filed.filter("low <> high").select("file", "set", "members").distinct().checkpoint()
 
     # A set that copies were made of shares more fragments with them than they do with each other.
-    likeness = members.groupBy("member").agg(F.sum("members").alias("likeness"), F.count("*").alias("files")).filter(
-        "files >= member.agreeing").drop("files").checkpoint()
-    fragments = _set_fragments(docs, shingle, likeness.select("member.set")).checkpoint()
-    members = members.join(likeness, "member").select("file", "member", "likeness")
+    likeness = members.groupBy("set").agg(F.sum("members").alias("likeness"), F.count("*").alias("files"))
+    near = likeness.join(sets.select("set", F.col("n_shingles").alias("n"), "agreeing").distinct(), "set").filter(
+        "files >= agreeing").select("set", F.struct("set", "n", "agreeing").alias("member"), "likeness").checkpoint()
+    fragments = _set_fragments(docs, shingle, near.select("set")).checkpoint()
+    members = members.join(near, "set").select("file", "member", "likeness")
     core = members.groupBy("file").agg(F.max_by("member", F.struct("likeness", "member")).alias("core"))
     led = members.join(core, "file").filter("member <> core").groupBy("member", "core").agg(F.count("*").alias("files"))
     stars = led.groupBy(F.col("member").alias("a")).agg(F.max_by("core", F.struct("files", "core")).alias("b"))
