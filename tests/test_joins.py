@@ -52,6 +52,20 @@ def test_salted_join_spreads_hot_and_null_keys(spark, facts, dim):
     assert spread[1] > 1 and spread[None] > 1 and spread[2] == 1
 
 
+def test_dimension_of_a_stream_is_broadcast_only_if_measured_small(spark, facts, dim, scratch, capsys):
+    facts.write.parquet(f"{scratch}/facts")
+    stream = spark.readStream.schema(facts.schema).parquet(f"{scratch}/facts")
+    joined = lookup_join(stream, dim, F.col("k"), key(dim), "left", max_broadcast_bytes=1)
+    query = (joined.select("k", "v", "tag", "name").writeStream.format("memory").queryName("joined_stream")
+             .trigger(availableNow=True).start())
+    query.awaitTermination()
+    query.explain()
+    plan = capsys.readouterr().out
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
+    expected = facts.join(dim, facts["k"] == key(dim), "left").select("k", "v", "tag", "name")
+    assert_same_rows(spark.table("joined_stream").collect(), expected.collect())
+
+
 def test_anti_lookup(spark, facts, dim):
     got = anti_lookup(facts, dim, F.col("k"), key(dim)).select("k", "v", "tag").collect()
     assert sorted(r["k"] if r["k"] is not None else -1 for r in got) == [-1, 3, 9]
