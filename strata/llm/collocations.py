@@ -11,6 +11,7 @@ a bit table of fixed size, and a second pass counts the phrases in it exactly.
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -35,7 +36,12 @@ PART_OCCURRENCES = 1 << 23
 # counters that it adds to a summary at once.
 GATHERED = 1 << 22
 ADDED = 1 << 20
+# Bits of the table of frequent phrases, and how many of them stand for one phrase: the
+# more phrases are frequent, the more of the rare ones would share a single bit with them.
 TABLE_BITS = 1 << 27
+PROBES = 3
+# Different phrases that a task counts before it passes their counts on.
+TALLIED = 1 << 18
 
 
 @dataclass(frozen=True)
@@ -76,6 +82,22 @@ def _part_of(hashes: np.ndarray, n_parts: int) -> np.ndarray:
     return ((hashes >> np.uint64(32)) * np.uint64(n_parts)) >> np.uint64(32)
 
 
+def _scattered(keys: np.ndarray) -> np.ndarray:
+    """Other 32-bit keys, one for each, that lie far apart where `keys` are close."""
+    return (keys * np.uint64(0x9E3779B1)) & np.uint64(0xFFFFFFFF)
+
+
+def _listed(hashes: np.ndarray, table: np.ndarray, n_parts: int) -> np.ndarray:
+    """Which hashes have all their bits in the table: every listed one, and hardly any other."""
+    part_bits = np.uint64(8 * len(table) // n_parts)
+    hits, keys, start = np.arange(len(hashes)), hashes & np.uint64(0xFFFFFFFF), _part_of(hashes, n_parts) * part_bits
+    for _ in range(PROBES):
+        bit = start + ((keys * part_bits) >> np.uint64(32))
+        there = np.flatnonzero((table[bit >> np.uint64(3)] >> (bit & np.uint64(7)).astype(np.uint8)) & 1)
+        hits, keys, start = hits[there], _scattered(keys[there]), start[there]
+    return hits
+
+
 class Summary:
     """Misra-Gries counters of 32-bit keys; summaries of the same keys can be added up.
 
@@ -137,15 +159,17 @@ def _local_summaries(texts: DataFrame, longest: int, n_parts: int) -> DataFrame:
 
 
 def _frequent_table(texts: DataFrame, longest: int, min_count: int) -> tuple[np.ndarray, int]:
-    """A bit for each phrase that may be frequent, and how many parts the table has."""
+    """Bits for each phrase that may be frequent, and how many parts the table has."""
     occurrences = texts.agg(F.coalesce(F.sum(F.octet_length("text")), F.lit(0))).first()[0]
     n_parts = 1 + occurrences // PART_OCCURRENCES
     part_bits = TABLE_BITS // n_parts // 8 * 8 + 8
-    capacity = 1 + 2 * PART_OCCURRENCES // min_count
+    capacity = 1 + 8 * PART_OCCURRENCES // min_count  # four times what is needed, so that few rare phrases are left
 
     def bits(summary: Summary) -> bytes:
-        table = np.zeros(part_bits, bool)
-        table[(summary.frequent().astype(np.uint64) * np.uint64(part_bits)) >> np.uint64(32)] = True
+        table, keys = np.zeros(part_bits, bool), summary.frequent().astype(np.uint64)
+        for _ in range(PROBES):
+            table[(keys * np.uint64(part_bits)) >> np.uint64(32)] = True
+            keys = _scattered(keys)
         return np.packbits(table, bitorder="little").tobytes()
 
     def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -182,6 +206,35 @@ def _frequent_table(texts: DataFrame, longest: int, min_count: int) -> tuple[np.
     return table, n_parts
 
 
+def _counts(langs: pa.Array, sizes: np.ndarray, phrases: pa.Array, n: np.ndarray) -> pa.RecordBatch:
+    return pa.RecordBatch.from_arrays([langs, pa.array(sizes), phrases, pa.array(n)], names=["lang", "size", "phrase", "n"])
+
+
+class Tally:
+    """Counts of phrases over many blocks of texts; each phrase is written out once."""
+
+    def __init__(self):
+        self.hashes, self.number = np.empty(0, np.uint64), np.empty(0, np.int64)  # by hash
+        self.n, self.langs, self.sizes, self.phrases = np.empty(0, np.int64), [], [], []  # by number
+
+    def add(self, block: PhraseBlock, chosen: np.ndarray, langs: pa.Array) -> None:
+        """Count the phrases `chosen` in a block; `langs` are the languages of its batch."""
+        hashes, example, n = np.unique(block.hashes[chosen], return_index=True, return_counts=True)
+        place = np.searchsorted(self.hashes, hashes)
+        known = np.isin(hashes, self.hashes, assume_unique=True)
+        self.n[self.number[place[known]]] += n[known]
+        place, example = place[~known], chosen[example[~known]]
+        self.hashes = np.insert(self.hashes, place, hashes[~known])
+        self.number = np.insert(self.number, place, len(self.n) + np.arange(len(place)))
+        self.n = np.concatenate([self.n, n[~known]])
+        self.langs.append(langs.take(pa.array(block.row[block.first[example]])))
+        self.sizes.append(np.full(len(example), block.size, np.int32))
+        self.phrases.append(pa.array([block.text(i) for i in example.tolist()], pa.binary()).cast(pa.string()))
+
+    def rows(self) -> pa.RecordBatch:
+        return _counts(pa.concat_arrays(self.langs), np.concatenate(self.sizes), pa.concat_arrays(self.phrases), self.n)
+
+
 def frequent_phrases(docs: DataFrame, min_count: int, longest: int = 5) -> DataFrame:
     """Exact counts of all phrases of `docs` (lang, text) with `min_count` occurrences or more.
 
@@ -194,24 +247,23 @@ def frequent_phrases(docs: DataFrame, min_count: int, longest: int = 5) -> DataF
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         table, n_parts = shared.value
-        part_bits = np.uint64(8 * len(table) // n_parts)
+        tally, words = Tally(), Counter()
         for batch in batches:
             langs = batch.column(0)
             for block in _phrases(batch, longest):
                 if block.size == 1:
                     rows, n = np.unique(block.row[block.first], return_counts=True)
-                    yield pa.RecordBatch.from_arrays([langs.take(pa.array(rows)), pa.array(np.zeros(len(rows), np.int32)),
-                                                      pa.array([""] * len(rows), pa.string()), pa.array(n)], names=names)
-                low = block.hashes & np.uint64(0xFFFFFFFF)
-                bit = _part_of(block.hashes, n_parts) * part_bits + ((low * part_bits) >> np.uint64(32))
-                hits = np.flatnonzero((table[bit >> np.uint64(3)] >> (bit & np.uint64(7)).astype(np.uint8)) & 1)
-                _, example, n = np.unique(block.hashes[hits], return_index=True, return_counts=True)
-                example = hits[example]
-                yield pa.RecordBatch.from_arrays(
-                    [langs.take(pa.array(block.row[block.first[example]])), pa.array(np.full(len(n), block.size, np.int32)),
-                     pa.array([block.text(i) for i in example.tolist()], pa.binary()).cast(pa.string()), pa.array(n)], names=names)
-
-    names = ["lang", "size", "phrase", "n"]
+                    for lang, found in zip(langs.take(pa.array(rows)).to_pylist(), n.tolist()):
+                        words[lang] += found
+                tally.add(block, _listed(block.hashes, table, n_parts), langs)
+                if len(tally.n) > TALLIED:
+                    yield tally.rows()
+                    tally = Tally()
+        if len(tally.n):
+            yield tally.rows()
+        yield _counts(pa.array(list(words), pa.string()), np.zeros(len(words), np.int32), pa.array([""] * len(words), pa.string()),
+                      np.array(list(words.values()), np.int64))
+
     counted = texts.mapInArrow(count, "lang string, size int, phrase string, n long")
     return counted.groupBy("lang", "size", "phrase").agg(F.sum("n").alias("n")).filter((F.col("n") >= min_count) | (F.col("size") == 0))
 

@@ -5,6 +5,7 @@ import re
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from strata.llm import collocations as phrases
@@ -89,3 +90,35 @@ def test_summary_grows_rather_than_lose_keys():
 
 def test_empty_table(spark):
     assert phrases.collocations(spark.createDataFrame([], "lang string, text string")).collect() == []
+
+
+def test_tally_writes_each_phrase_once():
+    tally = phrases.Tally()
+    for texts in (["again and again", "and"], ["and again"]):
+        batch = pa.RecordBatch.from_pydict({"lang": ["en"] * len(texts), "text": texts})
+        for block in phrases._phrases(batch, 2):
+            tally.add(block, np.arange(len(block.hashes)), batch.column(0))
+    found = [(r["lang"], r["size"], r["phrase"], r["n"]) for r in tally.rows().to_pylist()]
+    assert sorted(found) == [("en", 1, "again", 3), ("en", 1, "and", 3), ("en", 2, "again and", 1), ("en", 2, "and again", 2)]
+
+
+@pytest.mark.parametrize("tallied", [phrases.TALLIED, 5])
+def test_counts_over_many_blocks(spark, monkeypatch, tallied):
+    monkeypatch.setattr(phrases, "TALLIED", tallied)
+    texts = [("en", f"again and again {i}") for i in range(5000)] + [("de", "again and")] * 20
+    docs = spark.createDataFrame(texts, "lang string, text string").coalesce(1)
+    counted = {(r.lang, r.phrase): r.n for r in phrases.frequent_phrases(docs, 20, 3).collect()}
+    assert counted == {("en", ""): 20000, ("de", ""): 40, ("en", "again"): 10000, ("en", "and"): 5000, ("en", "again and"): 5000,
+                       ("en", "and again"): 5000, ("en", "again and again"): 5000, ("de", "again"): 20, ("de", "and"): 20, ("de", "again and"): 20}
+
+
+def test_table_lists_few_rare_phrases(spark):
+    rng = random.Random(5)
+    frequent = [f"w{i}" for i in range(4000)]
+    docs = spark.createDataFrame([("en", " ".join(rng.sample(frequent, 4000))) for _ in range(20)], "lang string, text string")
+    table, n_parts = phrases._frequent_table(docs, 1, 20)
+    listed = np.unpackbits(table).sum()
+    assert 0.99 * phrases.PROBES * 4000 < listed <= phrases.PROBES * 4000
+    rare = np.frombuffer(rng.randbytes(8 << 20), np.uint64)
+    table = np.packbits(np.frombuffer(rng.randbytes(1 << 20), np.uint8) < 26)  # a tenth of the bits set
+    assert len(phrases._listed(rare, table, 1)) < 0.002 * len(rare)
