@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from strata.session import list_in_few_tasks
 from strata.sources.csv import NEW_COLUMNS
 from strata.sources.files import MAX_FILE_AGE, file_stream, read_text_file
 
@@ -15,6 +16,7 @@ from strata.sources.files import MAX_FILE_AGE, file_stream, read_text_file
 def stream_json(spark: SparkSession, path: str, schema: StructType,
                 max_files_per_trigger: int | None = None, max_file_age: str = MAX_FILE_AGE) -> DataFrame:
     """Stream each new JSON-lines file once, bound to ``schema``."""
+    list_in_few_tasks(spark)
     return file_stream(spark.readStream.schema(schema), max_files_per_trigger, max_file_age).json(path)
 
 
@@ -26,6 +28,7 @@ def stream_json_text(spark: SparkSession, path: str, schema_file: str,
     stream, and ``csv.grow_schema`` adds it; without a stored schema, all do. A line
     that is no JSON object is kept in ``_rescued_data``.
     """
+    list_in_few_tasks(spark)
     known = json.loads(read_text_file(spark, schema_file) or '{"fields": []}')["fields"]
     names = [f["name"] for f in known]
     lines = file_stream(spark.readStream, max_files_per_trigger).text(path)

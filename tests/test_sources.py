@@ -5,6 +5,7 @@ import os
 import random
 import time
 
+import pytest
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType
 
@@ -151,3 +152,23 @@ def test_own_escape_character_and_repeated_names(spark, scratch):
         fh.write('id,code,code\n1,"x\\"y\\\\",z\n')
     rows = read_csv(spark, land, schema=all_text(StructType.fromDDL("id string, code string")), dialect=CsvDialect(escape="\\")).collect()
     assert [tuple(r) for r in rows] == [("1", 'x"y\\', '{"code (2)":"z"}')]
+
+
+@pytest.mark.parametrize("read", [
+    lambda session, zone: stored_schema(session, zone, f"{zone}-schema"),
+])
+def test_landing_folders_are_listed_in_few_tasks(spark, scratch, read):
+    session = spark.newSession()  # with Spark's own settings
+    for i in range(40):
+        os.makedirs(f"{scratch}/day-{i}")
+        with open(f"{scratch}/day-{i}/orders.csv", "w") as f:
+            f.write(f"a,b\n{i},x\n")
+    context = spark.sparkContext
+    context.setJobGroup(scratch, "reads a landing zone")
+    try:
+        read(session, scratch)
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    status = context.statusTracker()
+    stages = [s for job in status.getJobIdsForGroup(scratch) for s in status.getJobInfo(job).stageIds]
+    assert stages and max(status.getStageInfo(s).numTasks for s in stages if status.getStageInfo(s)) <= 2 * context.defaultParallelism
