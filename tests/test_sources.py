@@ -156,6 +156,7 @@ def test_own_escape_character_and_repeated_names(spark, scratch):
 
 @pytest.mark.parametrize("read", [
     lambda session, zone: stored_schema(session, zone, f"{zone}-schema"),
+    lambda session, zone: read_csv(session, zone).count(),
 ])
 def test_landing_folders_are_listed_in_few_tasks(spark, scratch, read):
     session = spark.newSession()  # with Spark's own settings
