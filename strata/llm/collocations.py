@@ -42,6 +42,9 @@ TABLE_BITS = 1 << 27
 PROBES = 3
 # Different phrases that a task counts before it passes their counts on.
 TALLIED = 1 << 18
+# Parts whose text (128 MiB) one task may count: each task writes out most of the frequent
+# phrases, so small tasks would write more rows than their texts have to tell.
+COUNTED_PARTS = 16
 
 
 @dataclass(frozen=True)
@@ -235,15 +238,11 @@ class Tally:
         return _counts(pa.concat_arrays(self.langs), np.concatenate(self.sizes), pa.concat_arrays(self.phrases), self.n)
 
 
-def frequent_phrases(docs: DataFrame, min_count: int, longest: int = 5) -> DataFrame:
-    """Exact counts of all phrases of `docs` (lang, text) with `min_count` occurrences or more.
-
-    Returns `lang`, `size` (words), `phrase` (words a blank apart) and `n`. A row of
-    size 0 holds the number of all words of a language.
-    """
-    texts = docs.select(F.coalesce(F.col("lang").cast("string"), F.lit(NO_LANGUAGE)).alias("lang"),
-                        F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"))
-    shared = docs.sparkSession.sparkContext.broadcast(_frequent_table(texts, longest, min_count))
+def _counts_by_task(texts: DataFrame, min_count: int, longest: int) -> DataFrame:
+    """What each task has counted of the phrases that may be frequent, and of all words."""
+    context = texts.sparkSession.sparkContext
+    found = _frequent_table(texts, longest, min_count)
+    shared, tasks = context.broadcast(found), max(2 * context.defaultParallelism, found[1] // COUNTED_PARTS)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         table, n_parts = shared.value
@@ -264,7 +263,18 @@ def frequent_phrases(docs: DataFrame, min_count: int, longest: int = 5) -> DataF
         yield _counts(pa.array(list(words), pa.string()), np.zeros(len(words), np.int32), pa.array([""] * len(words), pa.string()),
                       np.array(list(words.values()), np.int64))
 
-    counted = texts.mapInArrow(count, "lang string, size int, phrase string, n long")
+    return texts.coalesce(tasks).mapInArrow(count, "lang string, size int, phrase string, n long")
+
+
+def frequent_phrases(docs: DataFrame, min_count: int, longest: int = 5) -> DataFrame:
+    """Exact counts of all phrases of `docs` (lang, text) with `min_count` occurrences or more.
+
+    Returns `lang`, `size` (words), `phrase` (words a blank apart) and `n`. A row of
+    size 0 holds the number of all words of a language.
+    """
+    texts = docs.select(F.coalesce(F.col("lang").cast("string"), F.lit(NO_LANGUAGE)).alias("lang"),
+                        F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"))
+    counted = _counts_by_task(texts, min_count, longest)
     return counted.groupBy("lang", "size", "phrase").agg(F.sum("n").alias("n")).filter((F.col("n") >= min_count) | (F.col("size") == 0))
 
 

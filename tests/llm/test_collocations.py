@@ -122,3 +122,10 @@ def test_table_lists_few_rare_phrases(spark):
     rare = np.frombuffer(rng.randbytes(8 << 20), np.uint64)
     table = np.packbits(np.frombuffer(rng.randbytes(1 << 20), np.uint8) < 26)  # a tenth of the bits set
     assert len(phrases._listed(rare, table, 1)) < 0.002 * len(rare)
+
+
+def test_small_partitions_are_counted_together(spark):
+    texts = spark.createDataFrame([("en", "good morning")] * 400, "lang string, text string").repartition(40)
+    rows = phrases._counts_by_task(texts, 100, 2).collect()
+    assert len(rows) == 4 * 2 * spark.sparkContext.defaultParallelism  # two words, a phrase and the number of words
+    assert sum(r.n for r in rows if r.phrase == "good morning") == 400
